@@ -18,8 +18,10 @@ def base64_utf8_text(data: Column) -> Column:
 
 
 def base64_of_text(text: Column) -> Column:
-    """UTF-8 bytes of a text, base64-encoded (how a push envelope carries a message)."""
-    return F.base64(F.encode(text, "UTF-8"))
+    """UTF-8 bytes of a text in standard base64 (how a push envelope carries a
+    message). Spark may break long base64 output into 76-character lines;
+    the line breaks are removed."""
+    return F.regexp_replace(F.base64(F.encode(text, "UTF-8")), "[\\r\\n]", "")
 
 
 def random_uuid() -> Column:
