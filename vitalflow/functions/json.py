@@ -14,7 +14,7 @@ linear check rejects anything after it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Reader options that turn off every leniency of Spark's JSON reader.
@@ -91,21 +91,35 @@ def object_kinds(text: Column) -> Column:
     return F.transform_values(values, lambda _k, v: kind_of(v))
 
 
-def parse_object(text: Column) -> Column:
-    """Parse text that should hold one strict JSON object.
+def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` as column ``name``, computed exactly once per row.
 
-    Returns ``struct<ok boolean, texts map<string,string>, kinds map<string,string>>``;
-    ``ok`` is false (never null) when the text is null or not one strict object,
-    and then both maps are null.
+    The optimizer inlines a projected expression into every later reference
+    and pushes filters below it, which would repeat an expensive parse many
+    times per row. A one-element ``explode`` is a generator: later filters
+    and projections read its output column instead of re-evaluating it.
     """
-    texts = object_texts(text)
-    kinds = object_kinds(text)
-    ok = F.coalesce(texts.isNotNull() & kinds.isNotNull() & is_single_object(text), F.lit(False))
-    return F.struct(
-        ok.alias("ok"),
-        F.when(ok, texts).alias("texts"),
-        F.when(ok, kinds).alias("kinds"),
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def with_parsed_object(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``: the strict-object parse of column ``text``, as
+    ``struct<ok boolean, texts map<string,string>, kinds map<string,string>>``.
+
+    ``ok`` is false (never null) when the text is null or not one strict
+    object, and then both maps are null. The text is parsed once per row.
+    """
+    parts = F.struct(
+        object_texts(F.col(text)).alias("texts"),
+        object_kinds(F.col(text)).alias("kinds"),
+        is_single_object(F.col(text)).alias("single"),
     )
+    tmp = f"_{name}_parts"
+    staged = with_column_once(df, tmp, parts)
+    p = F.col(tmp)
+    ok = F.coalesce(p["texts"].isNotNull() & p["kinds"].isNotNull() & p["single"], F.lit(False))
+    parsed = F.struct(ok.alias("ok"), F.when(ok, p["texts"]).alias("texts"), F.when(ok, p["kinds"]).alias("kinds"))
+    return with_column_once(staged, name, parsed).drop(tmp)
 
 
 def field_kind(parsed: Column, name: str) -> Column:
@@ -154,12 +168,15 @@ def to_json_keep_nulls(struct_col: Column) -> Column:
     return F.to_json(struct_col, {"ignoreNullFields": "false"})
 
 
-def scalar_fields(text: Column, names: list[str]) -> Column:
-    """Struct of the named top-level fields of a JSON object, each the text of
-    a string, number or boolean value and null for objects, arrays, JSON null
-    or absent fields. Fields not named are skipped by the reader."""
-    texts = F.from_json(text, ", ".join(f"`{n}` string" for n in names), STRICT_JSON_OPTIONS)
-    values = F.from_json(text, ", ".join(f"`{n}` variant" for n in names), STRICT_JSON_OPTIONS)
-    return F.struct(*[
-        F.when(kind_of(values[n]).isin(*SCALAR_KINDS), texts[n]).alias(n) for n in names
-    ])
+def with_scalar_fields(df: DataFrame, text: str, names: list[str], name: str) -> DataFrame:
+    """Add ``name``: a struct of the named top-level fields of the JSON object
+    in column ``text``, each the text of a string, number or boolean value and
+    null for objects, arrays, JSON null or absent fields. Fields not named are
+    skipped by the reader, and the text is parsed once per row."""
+    texts = F.from_json(F.col(text), ", ".join(f"`{n}` string" for n in names), STRICT_JSON_OPTIONS)
+    values = F.from_json(F.col(text), ", ".join(f"`{n}` variant" for n in names), STRICT_JSON_OPTIONS)
+    tmp = f"_{name}_parts"
+    staged = with_column_once(df, tmp, F.struct(texts.alias("t"), values.alias("v")))
+    t, v = F.col(tmp)["t"], F.col(tmp)["v"]
+    fields = F.struct(*[F.when(kind_of(v[n]).isin(*SCALAR_KINDS), t[n]).alias(n) for n in names])
+    return with_column_once(staged, name, fields).drop(tmp)

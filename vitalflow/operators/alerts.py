@@ -148,7 +148,7 @@ ALERT_FIELDS = ("Patient_ID", "RiskScore", "EventTimestamp", "ingestion_id")
 def decode_alert_text(df: DataFrame, text: str) -> DataFrame:
     """Add the alert field texts of a decoded envelope text, and ``raw`` for
     text that is not one JSON object."""
-    parsed = df.withColumn("_alert", jf.parse_object(F.col(text)))
+    parsed = jf.with_parsed_object(df, text, "_alert")
     ok = F.col("_alert")["ok"]
     return parsed.select(
         "*",

@@ -26,10 +26,8 @@ REJECT_BAD_EVENT_TIME = "bad_event_time"
 
 def with_parsed_body(messages: DataFrame, body: str = "body") -> DataFrame:
     """Add ``body_text`` (null unless valid UTF-8) and ``msg``, the parsed object
-    (see :func:`vitalflow.functions.json.parse_object`)."""
-    return (messages
-            .withColumn(TEXT, jf.utf8_text(F.col(body)))
-            .withColumn(MSG, jf.parse_object(F.col(TEXT))))
+    (see :func:`vitalflow.functions.json.with_parsed_object`)."""
+    return jf.with_parsed_object(messages.withColumn(TEXT, jf.utf8_text(F.col(body))), TEXT, MSG)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -464,8 +464,8 @@ def risk_forecast_labels(spark: SparkSession, data_dir: str, horizon_days: int =
 def risk_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 1) -> DataFrame:
     """Forecast each patient's mean risk ``horizon_days`` ahead from daily means."""
     daily = models.daily_means(gold(spark, data_dir)).checkpoint(eager=True)
-    labelled = models.with_eval_mark(models.forecast_labels(daily, horizon_days), key=["Patient_ID", "day"])
-    model = models.forecast_pipeline().fit(labelled.filter(~F.col("is_eval")))
+    labelled = models.with_eval_mark(models.forecast_labels(daily, horizon_days), key=models.FORECAST_KEY)
+    model = models.fit_forecast(labelled.filter(~F.col("is_eval")))
     scored = model.transform(daily)
     return scored.select("Patient_ID", "day", F.date_add(F.col("day"), horizon_days).alias("forecast_day"),
                          "avg_risk", "forecast_risk")
