@@ -52,6 +52,32 @@ def input_columns(target: str) -> list[str]:
     return ["Age"] + [m for m in MEASURES if m != target]
 
 
+# The four labelled frames and the forecast labels in SQL, used to check the jobs.
+TRAINING_FRAMES_SQL = """
+WITH f AS (SELECT * FROM gold_readings WHERE RiskScore IS NOT NULL)
+SELECT 'HeartRate' AS target, HeartRate AS label, CAST(Age AS DOUBLE) AS age,
+       BloodPressure AS f1, Temperature AS f2, RiskScore AS f3 FROM f
+UNION ALL
+SELECT 'BloodPressure', BloodPressure, CAST(Age AS DOUBLE), HeartRate, Temperature, RiskScore FROM f
+UNION ALL
+SELECT 'Temperature', Temperature, CAST(Age AS DOUBLE), HeartRate, BloodPressure, RiskScore FROM f
+UNION ALL
+SELECT 'RiskScore', RiskScore, CAST(Age AS DOUBLE), HeartRate, BloodPressure, Temperature FROM f
+"""
+
+RISK_FORECAST_LABELS_SQL = """
+WITH daily AS (
+  SELECT Patient_ID, CAST(timezone('UTC', EventTimestamp) AS DATE) AS day,
+         count(*) AS readings, avg(Age) AS avg_age, avg(HeartRate) AS avg_heart_rate,
+         avg(BloodPressure) AS avg_blood_pressure, avg(Temperature) AS avg_temperature,
+         avg(RiskScore) AS avg_risk
+  FROM gold_readings GROUP BY 1, 2)
+SELECT d.Patient_ID, d.day, d.readings, d.avg_age, d.avg_heart_rate, d.avg_blood_pressure,
+       d.avg_temperature, d.avg_risk, l.avg_risk AS label
+FROM daily d JOIN daily l ON l.Patient_ID = d.Patient_ID AND l.day = d.day + INTERVAL 1 DAY
+"""
+
+
 def training_frames(features: DataFrame) -> DataFrame:
     """The four labelled frames stacked: target, label, age, f1, f2, f3."""
     frames = []

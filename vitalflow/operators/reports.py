@@ -21,6 +21,32 @@ MEDIUM_FROM = 0.5
 HIGH_FROM = 0.8
 
 
+# The same reports in SQL over the gold table, used to check the DataFrame jobs.
+PATIENT_TRENDS_SQL = """
+SELECT Patient_ID,
+       CAST(timezone('UTC', EventTimestamp) AS DATE) AS day,
+       count(*) AS readings,
+       avg(HeartRate) AS avg_heart_rate,
+       avg(BloodPressure) AS avg_blood_pressure,
+       avg(Temperature) AS avg_temperature,
+       avg(RiskScore) AS avg_risk,
+       max(RiskScore) AS max_risk
+FROM gold_readings
+GROUP BY 1, 2
+"""
+
+RISK_LEVELS_SQL = """
+SELECT MedicalCondition,
+       CASE WHEN RiskScore < CAST(0.5 AS DOUBLE) THEN 'low'
+            WHEN RiskScore < CAST(0.8 AS DOUBLE) THEN 'medium'
+            WHEN RiskScore IS NOT NULL THEN 'high' END AS band,
+       count(*) AS readings,
+       count(DISTINCT Patient_ID) AS patients
+FROM gold_readings
+GROUP BY 1, 2
+"""
+
+
 def with_day(gold: DataFrame) -> DataFrame:
     return gold.withColumn("day", tf.utc_date(F.col("EventTimestamp")))
 

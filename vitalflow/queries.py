@@ -169,6 +169,17 @@ def fn_parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.parsed_times(bronze(spark, data_dir))
 
 
+# Event-time text and the bronze scan in SQL, used to check the queries.
+EVENT_TIME_TEXT_SQL = """
+SELECT IngestionID, strftime(timezone('UTC', EventTimestamp), '%Y-%m-%dT%H:%M:%S.%fZ') AS event_time_text
+FROM bronze_readings
+"""
+
+BRONZE_TABLE_SCAN_SQL = """
+SELECT Patient_ID, EventTimestamp, payload, IngestionID, IngestionTS, ProcessingTS FROM bronze_readings
+"""
+
+
 def fn_format_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze event times rendered as ISO UTC text with six fraction digits."""
     return bronze(spark, data_dir).select("IngestionID", tf.format_utc(F.col("EventTimestamp")).alias("event_time_text"))
