@@ -15,6 +15,7 @@ from vitalflow.functions import codec
 from vitalflow.functions import json as jf
 from vitalflow.functions import time as tf
 from vitalflow.sources.schemas import BRONZE_COLUMNS
+from vitalflow.sources.tables import spread_for_parsing
 
 TEXT = "body_text"
 MSG = "msg"
@@ -27,7 +28,8 @@ REJECT_BAD_EVENT_TIME = "bad_event_time"
 def with_parsed_body(messages: DataFrame, body: str = "body") -> DataFrame:
     """Add ``body_text`` (null unless valid UTF-8) and ``msg``, the parsed object
     (see :func:`vitalflow.functions.json.with_parsed_object`)."""
-    return jf.with_parsed_object(messages.withColumn(TEXT, jf.utf8_text(F.col(body))), TEXT, MSG)
+    spread = spread_for_parsing(messages)
+    return jf.with_parsed_object(spread.withColumn(TEXT, jf.utf8_text(F.col(body))), TEXT, MSG)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
