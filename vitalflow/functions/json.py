@@ -94,7 +94,7 @@ def object_kinds(text: Column) -> Column:
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add ``value`` as column ``name``, computed exactly once per row.
 
-    The optimizer inlines a projected expression into every later reference
+    The optimizer inlines a projected expression into every later use
     and pushes filters below it, which would repeat an expensive parse many
     times per row. A one-element ``explode`` is a generator: later filters
     and projections read its output column instead of re-evaluating it.

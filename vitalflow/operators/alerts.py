@@ -28,7 +28,7 @@ DEFAULT_THRESHOLD = 0.8
 
 @dataclass(frozen=True)
 class RuleWeights:
-    """Thresholds and weights of the rule score (defaults are the service's rule)."""
+    """Thresholds and weights of the rule score (the defaults are the standard alert rule)."""
 
     heart_rate_above: float = 120.0
     heart_rate_weight: float = 0.3

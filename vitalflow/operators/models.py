@@ -41,7 +41,8 @@ DEFAULT_SEED = 42
 SPLIT_KEY = ["Patient_ID", "EventTimestamp", "IngestionID"]
 # Early stopping: a slice of the training rows (never the held-out rows) is
 # watched while trees are added; boosting stops once the validation error
-# improves by less than 1% (relative), as the service's trainer does by default.
+# improves by less than 1% (relative), which keeps small fits from adding
+# trees that only fit noise.
 VALIDATION_FRACTION = 0.125
 VALIDATION_SEED_OFFSET = 7919
 VALIDATION_COL = "is_validation"
