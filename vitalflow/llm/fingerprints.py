@@ -20,11 +20,13 @@ SIZE = 128
 def shingle_hashes(text: Column, words: int = SHINGLE_WORDS) -> Column:
     """Hashes of all runs of ``words`` words, without regard to case; a shorter text has
     one run, and a null text or one without words has none."""
-    hashes = F.transform(F.filter(F.split(F.lower(text), f"[{SPACE}]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
+    bare = F.btrim(F.lower(text), F.lit(" \t\n\x0b\f\r"))
+    hashes = F.when(bare == "", F.array().cast("array<bigint>")).otherwise(F.transform(F.split(bare, f"[{SPACE}]+"), lambda w: F.xxhash64(w)))
 
     def runs(h: Column) -> Column:
-        at = F.sequence(F.lit(1), F.greatest(F.size(h) - (words - 1), F.lit(1)))
-        return F.when(F.size(h) > 0, F.transform(at, lambda i: F.xxhash64(F.slice(h, i, F.lit(words))))).otherwise(F.array().cast("array<bigint>"))
+        at = F.sequence(F.lit(0), F.greatest(F.size(h) - words, F.lit(0)))
+        # slice() would copy the whole array for every run.
+        return F.when(F.size(h) > 0, F.transform(at, lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(words)]))).otherwise(F.array().cast("array<bigint>"))
 
     # One step of transform binds the word hashes, so they are worked out once.
     return F.coalesce(F.element_at(F.transform(F.array(hashes), runs), 1), F.array().cast("array<bigint>"))
