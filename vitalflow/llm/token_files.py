@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalflow.llm.encoder import encoder, shared
-from vitalflow.llm.store import documents
+from vitalflow.llm.store import documents, stored, written
 from vitalflow.sources.tables import new_run_dir
 
 #: By selector: ids in a word, and bits of each. Selector 0 is the escape.
@@ -133,7 +133,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_
             yield row()
 
     ordered = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(run, SCHEMA).write.parquet(path)
+    written(ordered.mapInArrow(run, SCHEMA), path)
 
 
 def read_tokens(spark: SparkSession, path: str, with_ids: bool = False) -> DataFrame:
@@ -155,7 +155,8 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = False) -> DataF
     shards = sizes.groupBy("shard").agg(F.sum("size").alias("size"))
     shards = shards.select("shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("ahead"))
     runs = sizes.select("shard", "run", (F.sum("size").over(Window.partitionBy("shard").orderBy("run")) - F.col("size")).alias("within"))
-    starts = runs.join(shards, "shard").select("shard", "run", (F.col("ahead") + F.col("within")).alias("before"))
+    # Stored, so that Spark knows how small this is and needn't shuffle the ids to join it.
+    starts = stored(runs.join(shards, "shard").select("shard", "run", (F.col("ahead") + F.col("within")).alias("before")), "token-starts")
     return rows.join(starts, ["shard", "run"]).select("doc_ids", "lengths", "blocks", "words", "before").mapInArrow(
         run, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<long>" * with_ids
     )
