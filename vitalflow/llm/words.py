@@ -73,7 +73,7 @@ def slices(batch: pa.RecordBatch, column: int, most: int = AT_ONCE) -> Iterator[
         row = stop
 
 
-def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     out, k = np.zeros(len(start), np.uint64), 0
     while k < len(start):
         stop = max(k + 1, int(np.searchsorted(end, start[k] + _WINDOW, "right")))
@@ -96,7 +96,7 @@ def words(column: pa.Array) -> Words:
     first = np.searchsorted(start, offsets)
     first[-1] = len(start)
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    return Words(data, offsets, start, end, doc, first, _hashes(data, start, end))
+    return Words(data, offsets, start, end, doc, first, hashes(data, start, end))
 
 
 def shingles(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
