@@ -3,9 +3,9 @@
 Documents and shingles form a sparse matrix, and the overlap of two documents is a
 cell of its product with itself. Only columns where a link can begin are multiplied:
 with a document's shingles in ascending order of their frequency, two documents that
-share three quarters have one in common within the first quarter of each. What is
-left of both after that shingle bounds their overlap, and pairs below the bound are
-dropped.
+share three quarters have some in common within the first quarter of each. These are
+counted; as only what is left of the sets can add to them, pairs whose count is too low
+for their sizes are dropped before whole sets are compared.
 
 The product is worked out in blocks. First each column ties its documents to the most
 typical one among them. Only where this leaves a column with several groups, pairs
@@ -142,25 +142,30 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sets = stored(profiles.filter("n > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id")), "sets")
 
     column = Window.partitionBy("shingle").orderBy(F.desc("common"), "set")
-    heads = profiles.select("set", "n", "common", F.posexplode("heads").alias("place", "shingle")).select("shingle", "set", "n", "common", "place")
-    columns = heads.select("*", F.first(F.struct("set", "n", "place")).over(column).alias("top"), F.lead("set").over(column).alias("after"), F.lag("set").over(column).alias("before"))
-    columns = columns.filter("not set <=> before and (set != top.set or after != set)").select("shingle", "set", "n", "place", "top")
+    heads = profiles.select("set", "n", "common", F.explode("heads").alias("shingle"))
+    columns = heads.select("*", F.first(F.struct("set", "n")).over(column).alias("top"), F.lead("set").over(column).alias("after"), F.lag("set").over(column).alias("before"))
+    columns = columns.filter("not set <=> before and (set != top.set or after != set)").select("shingle", "set", "n", "top")
     columns = stored(columns, "shared-columns")
 
-    def possible(n: str, place: str, m: str, other: str) -> str:
-        """Whether two sets can share enough if this is the first shingle they share."""
-        return f"{100 + ALIKE} * least({n} - {place}, {m} - {other}) >= {ALIKE} * ({n} + {m})"
+    def enough(times: int = 1) -> str:
+        """Whether sets of n and m shingles that share ``shared`` of their first ones can link:
+        at most the rest of the larger set can come on top of these."""
+        least = f"({ALIKE} * (n + m) + {99 + ALIKE}) div {100 + ALIKE} - ({ALIKE} * greatest(n, m) + 99) div 100 + 1"
+        return f"100 * least(n, m) >= {ALIKE} * greatest(n, m) and {times} * shared >= {least}"
 
-    first = columns.filter("set != top.set").filter(possible("n", "place", "top.n", "top.place")).select(F.col("top.set").alias("a"), F.col("set").alias("b")).distinct()
+    # A set may be tied to several others in place of one, so a third of the count will do here.
+    first = columns.filter("set != top.set").groupBy(F.col("top.set").alias("a"), F.col("set").alias("b")).agg(F.max("top.n").alias("n"), F.max("n").alias("m"), F.count("*").alias("shared"))
+    first = first.filter(enough(3)).select("a", "b")
     links = _linked(first, docs, sets)
     groups = stored(components(links), "groups").withColumnsRenamed({"node": "set", "component": "group"})
     grouped = columns.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
     tops = groups.select(F.col("set").alias("top_set"), F.col("group").alias("top_group"))
-    grouped = grouped.join(tops, F.col("top.set") == F.col("top_set"), "left").select("shingle", "set", "n", "place", "group", F.coalesce("top_group", "top.set").alias("top_group"))
+    grouped = grouped.join(tops, F.col("top.set") == F.col("top_set"), "left").select("shingle", "set", "n", "group", F.coalesce("top_group", "top.set").alias("top_group"))
     grouped = stored(grouped, "grouped-columns")
-    apart = grouped.filter("group != top_group").select("shingle", F.col("set").alias("b"), F.col("n").alias("m"), F.col("place").alias("other"), F.col("group").alias("other_group"))
-    rest = grouped.join(apart, "shingle").filter("group != other_group and (group = top_group or set < b)").filter(possible("n", "place", "m", "other"))
-    rest = rest.select(F.least("set", "b").alias("a"), F.greatest("set", "b").alias("b")).distinct()
+    apart = grouped.filter("group != top_group").select("shingle", F.col("set").alias("b"), F.col("n").alias("m"), F.col("group").alias("other_group"))
+    rest = grouped.join(apart, "shingle").filter(f"group != other_group and (group = top_group or set < b) and 100 * least(n, m) >= {ALIKE} * greatest(n, m)")
+    rest = rest.groupBy(F.least("set", "b").alias("a"), F.greatest("set", "b").alias("b")).agg(F.first(F.least("n", "m")).alias("n"), F.first(F.greatest("n", "m")).alias("m"), F.count("*").alias("shared"))
+    rest = rest.filter(enough()).select("a", "b")
     groups = components(links.union(_linked(rest, docs, sets))).withColumnsRenamed({"node": "set", "component": "group"})
 
     named = stored(sets.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set")), "grouped-sets")
