@@ -113,7 +113,7 @@ def rule_score(obj: dict) -> float:
 
 def admission_given(obj: dict) -> bool:
     v = obj.get("DateOfAdmission")
-    return "DateOfAdmission" in obj and v is not None and v != ""
+    return isinstance(v, str) and v != ""
 
 
 def render(ts: datetime) -> str:
@@ -122,8 +122,7 @@ def render(ts: datetime) -> str:
 
 def event_text(obj: dict, now: datetime) -> str:
     if admission_given(obj):
-        v = obj["DateOfAdmission"]
-        return v if kind(v) == "string" else (json.dumps(v) if kind(v) in ("object", "array") else scalar_text(obj, "DateOfAdmission"))
+        return obj["DateOfAdmission"]
     return render(now)
 
 

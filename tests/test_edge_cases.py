@@ -5,9 +5,13 @@ import math
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from vitalflow.operators import alerts, ingest, medallion
-from vitalflow.sources import schemas
+from vitalflow.functions import numbers
+from vitalflow.functions import time as times
+from vitalflow.operators import alerts, ingest, medallion, models
+from vitalflow.sources import schemas, tables
+from vitalflow.streaming import jobs
 
 NOW = datetime(2024, 2, 1, 0, 0, 0, tzinfo=timezone.utc)
 
@@ -134,3 +138,35 @@ def test_notifications_print_none(spark):
     assert out[0].subject == "ALERT: Patient None high risk 0.8"
     assert out[0].body == "Patient None risk 0.8 at t\n\nIngestion ID: i"
     assert out[1].subject == "ALERT: Patient None high risk None" and out[1].raw == "test message"
+
+
+def test_number_and_time_texts_end_at_the_last_character(spark):
+    row = spark.createDataFrame([("45\n",)], "t string").select(
+        numbers.safe_bigint(F.col("t")), numbers.safe_double(F.col("t")), times.parse_strict_utc(F.concat(F.lit("2026-03-02T10:00:00Z"), F.lit("\n")))).first()
+    assert tuple(row) == (None, None, None)
+
+
+def test_utc_text_in_zones_with_summer_time(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("America/New_York", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            got = spark.range(0, 8760).select((F.lit(1767225600) + F.col("id") * 3600).alias("s")).select("s", times.format_utc(F.timestamp_seconds("s")).alias("t")).collect()
+            assert all(r.t == datetime.fromtimestamp(r.s, timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ") for r in got)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_all_rows_and_trees_are_used_in_training(spark):
+    rows = spark.range(400).select((F.col("id") % 90).alias("Age"), *[(F.rand(i) * 50 + F.col("id") % 7).alias(m) for i, m in enumerate(models.MEASURES)])
+    assert models.fit_regressor(rows, "HeartRate", max_iter=7).stages[-1].getNumTrees == 7
+    assert models.MAX_ITERATIONS == 50
+
+
+def test_a_new_checkpoint_adds_to_the_stored_rows(spark, tmp_path):
+    source = str(tmp_path / "in")
+    spark.createDataFrame([(i, datetime(2026, 3, 2), b'{"Patient_ID": "a"}') for i in range(3)], schemas.READING_MESSAGES).write.parquet(source)
+    for run in ("one", "two", "two"):
+        stream = tables.stream_source(spark, source, schemas.READING_MESSAGES)
+        jobs.run_to_end(jobs.start_bronze_ingest(stream, str(tmp_path / "bronze"), str(tmp_path / "rejects"), str(tmp_path / run)))
+    assert jobs.read_batches(spark, str(tmp_path / "bronze"), schemas.BRONZE).count() == 6

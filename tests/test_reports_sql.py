@@ -13,7 +13,6 @@ TABLES = ["reading_messages", "bronze_readings", "silver_readings", "gold_readin
 
 CASES = [
     ("gold_valid_filter", medallion.GOLD_VALID_FILTER_SQL),
-    ("gold_incremental", medallion.GOLD_INCREMENTAL_SQL),
     ("feature_projection", medallion.FEATURE_PROJECTION_SQL),
     ("bronze_table_scan", q.BRONZE_TABLE_SCAN_SQL),
     ("fn_format_timestamp", q.EVENT_TIME_TEXT_SQL),

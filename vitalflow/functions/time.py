@@ -13,12 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-ddTHH:mm:ss, optional dot and 1-6 fraction digits, then Z.
-STRICT_UTC_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
+STRICT_UTC_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 # Date, T or space, time, optional 1-6 fraction digits, optional Z or +00:00.
-LENIENT_UTC_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)(Z|\+00:00)?$"
+LENIENT_UTC_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)(Z|\+00:00)?\z"
 
 _PARSE_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"
-_RENDER_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
 def utc_now() -> datetime:
@@ -48,7 +47,14 @@ def parse_lenient_utc(text: Column) -> Column:
 
 def format_utc(ts: Column) -> Column:
     """Render an instant as ``yyyy-MM-ddTHH:mm:ss.ffffffZ`` in UTC."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), _RENDER_PATTERN)
+    micros = F.pmod(F.unix_micros(ts), F.lit(86_400_000_000))
+
+    def part(unit: int, size: int, width: int) -> Column:
+        return F.lpad((F.floor(micros / F.lit(unit)) % size).cast("string"), width, "0")
+
+    return F.concat(
+        utc_date(ts).cast("string"), F.lit("T"), part(3_600_000_000, 24, 2), F.lit(":"), part(60_000_000, 60, 2), F.lit(":"),
+        part(1_000_000, 60, 2), F.lit("."), part(1, 1_000_000, 6), F.lit("Z"))
 
 
 def format_utc_python(ts: datetime) -> str:

@@ -21,7 +21,6 @@ from vitalflow.functions import numbers as nf
 from vitalflow.functions import text as tx
 from vitalflow.functions import time as tf
 from vitalflow.operators.ingest import MSG, accepted, event_time_text, with_parsed_body
-from vitalflow.sources.tables import spread_for_parsing
 
 DEFAULT_THRESHOLD = 0.8
 
@@ -161,7 +160,7 @@ def decode_alert_text(df: DataFrame, text: str) -> DataFrame:
 def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     """One row per envelope: whether its data decodes (base64, then UTF-8), the
     four alert field texts when it holds a JSON object, else the text as ``raw``."""
-    texts = spread_for_parsing(envelopes).select(
+    texts = envelopes.select(
         "envelope_id", codec.base64_utf8_text(F.col("message")["data"]).alias("_text"))
     return (decode_alert_text(texts, "_text")
             .select("envelope_id", F.col("_text").isNotNull().alias("decoded"), *ALERT_FIELDS, "raw"))

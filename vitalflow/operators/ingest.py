@@ -15,7 +15,6 @@ from vitalflow.functions import codec
 from vitalflow.functions import json as jf
 from vitalflow.functions import time as tf
 from vitalflow.sources.schemas import BRONZE_COLUMNS
-from vitalflow.sources.tables import spread_for_parsing
 
 TEXT = "body_text"
 MSG = "msg"
@@ -28,8 +27,7 @@ REJECT_BAD_EVENT_TIME = "bad_event_time"
 def with_parsed_body(messages: DataFrame, body: str = "body") -> DataFrame:
     """Add ``body_text`` (null unless valid UTF-8) and ``msg``, the parsed object
     (see :func:`vitalflow.functions.json.with_parsed_object`)."""
-    spread = spread_for_parsing(messages)
-    return jf.with_parsed_object(spread.withColumn(TEXT, jf.utf8_text(F.col(body))), TEXT, MSG)
+    return jf.with_parsed_object(messages.withColumn(TEXT, jf.utf8_text(F.col(body))), TEXT, MSG)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -58,7 +56,7 @@ def admission_given(msg: Column) -> Column:
     """True when ``DateOfAdmission`` is present, not null and not an empty string."""
     kind = jf.field_kind(msg, "DateOfAdmission")
     raw = jf.field_raw(msg, "DateOfAdmission")
-    return F.coalesce(kind.isNotNull() & (kind != jf.NULL) & ~((kind == jf.STRING) & (raw == "")), F.lit(False))
+    return F.coalesce((kind == jf.STRING) & (raw != ""), F.lit(False))
 
 
 def event_time_text(msg: Column, now: Column) -> Column:

@@ -39,13 +39,6 @@ MAX_ITERATIONS = 50
 EVAL_FRACTION = 0.2
 DEFAULT_SEED = 42
 SPLIT_KEY = ["Patient_ID", "EventTimestamp", "IngestionID"]
-# Early stopping: a slice of the training rows (never the held-out rows) is
-# watched while trees are added; boosting stops once the validation error
-# improves by less than 1% (relative), which keeps small fits from adding
-# trees that only fit noise.
-VALIDATION_FRACTION = 0.125
-VALIDATION_SEED_OFFSET = 7919
-VALIDATION_COL = "is_validation"
 
 
 def input_columns(target: str) -> list[str]:
@@ -107,35 +100,18 @@ def with_eval_mark(rows: DataFrame, seed: int = DEFAULT_SEED, fraction: float =
     return rows.withColumn("is_eval", eval_mark([F.col(k) for k in key], seed, fraction))
 
 
-def boosted_trees(features: str, label: str, prediction: str, seed: int, max_iter: int, early_stop: bool) -> GBTRegressor:
-    gbt = GBTRegressor(featuresCol=features, labelCol=label, predictionCol=prediction, maxIter=max_iter, seed=seed)
-    if early_stop:
-        gbt = gbt.setValidationIndicatorCol(VALIDATION_COL)
-    return gbt
-
-
-def with_validation_mark(train: DataFrame, key: list[str], seed: int = DEFAULT_SEED) -> DataFrame:
-    """Mark the early-stopping slice of the training rows (by a second seeded hash)."""
-    return train.withColumn(VALIDATION_COL, eval_mark([F.col(k) for k in key], seed + VALIDATION_SEED_OFFSET,
-                                                      VALIDATION_FRACTION))
-
-
-def regressor_pipeline(target: str, seed: int = DEFAULT_SEED, max_iter: int = MAX_ITERATIONS,
-                       early_stop: bool = True) -> Pipeline:
+def regressor_pipeline(target: str, seed: int = DEFAULT_SEED, max_iter: int = MAX_ITERATIONS) -> Pipeline:
     """Assembler + boosted trees predicting ``target`` into ``predicted_<target>``."""
     features = f"features_{target}"
     return Pipeline(stages=[
         VectorAssembler(inputCols=input_columns(target), outputCol=features, handleInvalid="keep"),
-        boosted_trees(features, target, f"predicted_{target}", seed, max_iter, early_stop),
+        GBTRegressor(featuresCol=features, labelCol=target, predictionCol=f"predicted_{target}", maxIter=max_iter, seed=seed),
     ])
 
 
-def fit_regressor(train: DataFrame, target: str, seed: int = DEFAULT_SEED, max_iter: int = MAX_ITERATIONS,
-                  early_stop: bool = True) -> PipelineModel:
-    rows = train.filter(F.col(target).isNotNull())
-    if early_stop:
-        rows = with_validation_mark(rows, SPLIT_KEY, seed)
-    return regressor_pipeline(target, seed, max_iter, early_stop).fit(rows)
+def fit_regressor(train: DataFrame, target: str, seed: int = DEFAULT_SEED, max_iter: int = MAX_ITERATIONS) -> PipelineModel:
+    """Fit on every given row that has the target."""
+    return regressor_pipeline(target, seed, max_iter).fit(train.filter(F.col(target).isNotNull()))
 
 
 def predict(model: PipelineModel, rows: DataFrame, target: str) -> DataFrame:
@@ -248,14 +224,9 @@ def forecast_labels(daily: DataFrame, horizon_days: int = 1) -> DataFrame:
         "Patient_ID", "day", *FORECAST_INPUTS, "label")
 
 
-FORECAST_KEY = ["Patient_ID", "day"]
-
-
-def fit_forecast(labelled_train: DataFrame, seed: int = DEFAULT_SEED, max_iter: int = MAX_ITERATIONS,
-                 early_stop: bool = True) -> PipelineModel:
+def fit_forecast(labelled_train: DataFrame, seed: int = DEFAULT_SEED, max_iter: int = MAX_ITERATIONS) -> PipelineModel:
     """Boosted trees of the later mean risk on the daily means."""
-    rows = with_validation_mark(labelled_train, FORECAST_KEY, seed) if early_stop else labelled_train
     return Pipeline(stages=[
         VectorAssembler(inputCols=FORECAST_INPUTS, outputCol="features_forecast", handleInvalid="keep"),
-        boosted_trees("features_forecast", "label", "forecast_risk", seed, max_iter, early_stop),
-    ]).fit(rows)
+        GBTRegressor(featuresCol="features_forecast", labelCol="label", predictionCol="forecast_risk", maxIter=max_iter, seed=seed),
+    ]).fit(labelled_train)

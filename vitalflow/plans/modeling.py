@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +35,14 @@ class ModelStore:
         return PipelineModel.load(self.path(name))
 
     def has(self, spark: SparkSession, name: str) -> bool:
+        """Whether the model was saved. Any error but a missing folder is raised."""
         try:
-            self.load(name)
+            spark.read.text(f"{self.path(name)}/metadata")
             return True
-        except Exception:
-            return False
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                return False
+            raise
 
 
 def feature_snapshot(gold: DataFrame, seed: int = models.DEFAULT_SEED) -> DataFrame:

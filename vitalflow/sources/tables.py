@@ -40,23 +40,6 @@ def read_named(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return read_table(spark, table_path(data_dir, name), schema)
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread a small input over the cluster before CPU-heavy parsing.
-
-    A table stored as one small file is read as one partition, so parsing it
-    would run as a single task. When a batch input has fewer partitions than
-    the cluster's default parallelism, its rows are dealt round-robin first;
-    a large input already arrives in many partitions and is left as it is, so
-    no shuffle is added at scale. Streaming inputs are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target)
-    return df
-
-
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job output, from the session's checkpoint directory.
 

@@ -9,7 +9,7 @@
 All are stateless except the silver stream, whose state is the silver table
 itself. Every query has its own checkpoint. Sinks are either Spark's file
 sink (exactly once through its commit log) or ``foreachBatch`` writes that
-replace a ``batch_id=<n>`` partition, so a replayed micro-batch overwrites
+replace the partition of that query and batch, so a replayed micro-batch overwrites
 its earlier attempt instead of adding rows.
 """
 
@@ -45,12 +45,23 @@ class Trigger:
 
 
 def _with_batch_id(schema: StructType) -> StructType:
-    return StructType(schema.fields + [StructField("batch_id", LongType(), True)])
+    return StructType(schema.fields + [StructField("batch", StringType(), True)])
+
+
+def batch_name(df: DataFrame, batch_id: int) -> str:
+    """A name for a micro-batch that no other query's batches have."""
+    query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not query:
+        raise RuntimeError("micro-batches are written from within a streaming query only")
+    return f"{query}-{batch_id}"
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch as partition ``batch_id``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+    """Write one micro-batch as its own partition, replacing only an earlier attempt.
+
+    The partition carries the query's id, which lives in its checkpoint: a query with
+    another checkpoint counts its batches anew and adds to what is stored."""
+    df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_name(df, batch_id)}")
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
@@ -192,7 +203,7 @@ def start_silver_stream(bronze_stream: DataFrame, silver: AppendTable, checkpoin
     extracted rows whose key silver lacks, probing silver as left by earlier
     batches; a replayed batch ignores its own earlier attempt."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        load_id = f"b{batch_id}"
+        load_id = batch_name(df, batch_id)
         stamp = tf.now_literal(now)
         candidates = medallion.silver_candidates(df, stamp)
         silver.append(medallion.new_by_key(candidates, silver.read(exclude_load=load_id)), load_id)
