@@ -42,12 +42,19 @@ def pack_words(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int32)
     place = np.arange(n)
-    room = np.minimum((place // BLOCK + 1) * BLOCK, n) - place
-    choice = np.zeros(n, np.int8)
+    room = (np.minimum((place // BLOCK + 1) * BLOCK, n) - place).astype(np.int16)
+    widest, seen = np.ones(n, np.int8), 1  # first selector with room for the next ``seen`` ids
+    for bits in BITS[1:]:
+        widest += ids >> np.uint64(bits) > 0
+    choice, own = np.zeros(n, np.int8), widest.copy()
     for s in range(len(COUNTS) - 1, 0, -1):  # the last that fits holds the most ids
-        wide = np.where(ids >> np.uint64(BITS[s]) > 0, place, n)
-        reach = np.minimum.accumulate(wide[::-1])[::-1] - place
-        fits = np.minimum(reach, room) >= COUNTS[s]
+        for step in range(seen, int(COUNTS[s])):
+            ahead = own[step:]
+            np.maximum(widest[: len(ahead)], ahead, out=widest[: len(ahead)])
+        seen = int(COUNTS[s])
+        fits = (widest <= s) & (room >= COUNTS[s])
+        if not fits.any():
+            break
         choice[fits] = s
     starts, at, lane = [], np.arange(0, n, BLOCK), np.arange(-(-n // BLOCK))
     while len(at):  # one word of every block in each step
