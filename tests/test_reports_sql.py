@@ -20,6 +20,7 @@ CASES = [
     ("risk_forecast_labels", models.RISK_FORECAST_LABELS_SQL),
     ("patient_trends", reports.PATIENT_TRENDS_SQL),
     ("risk_levels", reports.RISK_LEVELS_SQL),
+    ("risk_band_trends", reports.RISK_BAND_TRENDS_SQL),
 ]
 
 

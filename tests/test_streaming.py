@@ -55,8 +55,12 @@ def test_bronze_stream_equals_batch(spark, odd_dir, tmp_path):
     os.makedirs(f"{landing}/in")
     _split_into_landing(spark, odd_dir, "reading_messages", schemas.READING_MESSAGES, landing, 2)
     source = stream_source(spark, f"{landing}/in", schemas.READING_MESSAGES, max_files_per_trigger=1)
+    reads, kept = jobs.RowsRead(), "spark.sql.streaming.numRecentProgressUpdates"
+    spark.streams.addListener(reads)
+    spark.conf.set(kept, "1")  # fewer than there are batches
     query = jobs.start_bronze_ingest(source, f"{landing}/bronze", f"{landing}/rejects", f"{landing}/ck")
     jobs.run_to_end(query)
+    spark.conf.unset(kept)
     jobs.run_to_end(jobs.start_bronze_ingest(source, f"{landing}/bronze", f"{landing}/rejects", f"{landing}/ck"))
     streamed = jobs.read_batches(spark, f"{landing}/bronze", schemas.BRONZE)
     rejects = jobs.read_batches(spark, f"{landing}/rejects", jobs.REJECTS)
@@ -65,7 +69,8 @@ def test_bronze_stream_equals_batch(spark, odd_dir, tmp_path):
     assert streamed.count() + rejects.count() == msgs.count()
     batch_rejects = sorted(map(tuple, ingest.bronze_rejects(msgs).select("message_id", "reason").collect()))
     assert sorted(map(tuple, rejects.select("message_id", "reason").collect())) == batch_rejects
-    assert jobs.input_rows(query) == msgs.count()
+    assert reads.rows(query) == msgs.count()
+    spark.streams.removeListener(reads)
 
 
 def test_notification_stream_matches_render(spark, odd_dir):
@@ -115,6 +120,17 @@ def test_fanout_reads_everything_twice(spark, small_dir):
     assert out["alerts"].rows_written == alerts.high_risk_alerts(msgs).count()
 
 
+def test_failing_consumer_leaves_the_other_alone(spark, small_dir, tmp_path):
+    def broken(df, batch_id):
+        raise ValueError("made up for the test")
+
+    source = stream_source(spark, table_path(small_dir, "reading_messages"), schemas.READING_MESSAGES)
+    bad = source.writeStream.foreachBatch(broken).option("checkpointLocation", str(tmp_path / "bad")).trigger(availableNow=True).start()
+    good = jobs.start_alert_stream(source, str(tmp_path / "topic"), str(tmp_path / "good"))
+    assert set(jobs.failures({"bad": bad, "good": good})) == {"bad"}
+    assert jobs.read_alert_topic(spark, str(tmp_path / "topic")).count() == q.high_risk_alerts(spark, small_dir).count()
+
+
 @pytest.mark.parametrize("name", ["reading_messages", "bronze_readings"])
 def test_single_file_table_streams(spark, small_dir, name):
     schema = schemas.READING_MESSAGES if name == "reading_messages" else schemas.BRONZE

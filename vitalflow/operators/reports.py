@@ -46,6 +46,16 @@ FROM gold_readings
 GROUP BY 1, 2
 """
 
+RISK_BAND_TRENDS_SQL = """
+SELECT CAST(timezone('UTC', EventTimestamp) AS DATE) AS day, MedicalCondition,
+       CASE WHEN RiskScore < CAST(0.5 AS DOUBLE) THEN 'low'
+            WHEN RiskScore < CAST(0.8 AS DOUBLE) THEN 'medium'
+            WHEN RiskScore IS NOT NULL THEN 'high' END AS band,
+       count(*) AS readings
+FROM gold_readings
+GROUP BY 1, 2, 3
+"""
+
 
 def with_day(gold: DataFrame) -> DataFrame:
     return gold.withColumn("day", tf.utc_date(F.col("EventTimestamp")))
@@ -70,6 +80,12 @@ def risk_band(risk: Column, medium_from: float = MEDIUM_FROM, high_from: float =
             .when(risk.isNotNull(), F.lit("high")))
 
 
+def risk_band_trends(gold: DataFrame) -> DataFrame:
+    """Readings per UTC day, condition (exact text, null its own group) and risk band."""
+    return (with_day(gold).withColumn("band", risk_band(F.col("RiskScore")))
+            .groupBy("day", "MedicalCondition", "band").agg(F.count(F.lit(1)).alias("readings")))
+
+
 def risk_levels(gold: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Readings and distinct patients per condition (exact text, null its own
     group) and risk band. With ``approximate`` the patient count is a

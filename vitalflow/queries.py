@@ -63,9 +63,9 @@ def shared_table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 
 # --- alerting -----------------------------------------------------------------
 
-def high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered readings that raise a rule-score alert at 0.8, as one batch."""
-    return alerts.high_risk_alerts(messages(spark, data_dir))
+def high_risk_alerts(spark: SparkSession, data_dir: str, threshold: float = alerts.DEFAULT_THRESHOLD, now: datetime | None = None) -> DataFrame:
+    """Delivered readings whose rule score reaches ``threshold``, as one batch."""
+    return alerts.high_risk_alerts(messages(spark, data_dir), threshold, now)
 
 
 def vitals_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,19 +78,19 @@ def rule_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.rule_risk_score(messages(spark, data_dir))
 
 
-def alert_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted messages whose rule score reaches 0.8."""
-    return alerts.alert_filter(messages(spark, data_dir))
+def alert_filter(spark: SparkSession, data_dir: str, threshold: float = alerts.DEFAULT_THRESHOLD) -> DataFrame:
+    """Accepted messages whose rule score reaches ``threshold``."""
+    return alerts.alert_filter(messages(spark, data_dir), threshold)
 
 
-def alert_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_payload(spark: SparkSession, data_dir: str, threshold: float = alerts.DEFAULT_THRESHOLD, now: datetime | None = None) -> DataFrame:
     """Each alert as the four-field JSON text of the alert topic."""
-    return alerts.alert_payload(messages(spark, data_dir))
+    return alerts.alert_payload(messages(spark, data_dir), threshold, now)
 
 
-def reported_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts on the risk score each reading reports, at 0.8."""
-    return alerts.reported_risk_alerts(messages(spark, data_dir))
+def reported_risk_alerts(spark: SparkSession, data_dir: str, threshold: float = alerts.DEFAULT_THRESHOLD, now: datetime | None = None) -> DataFrame:
+    """Readings whose own reported risk score reaches ``threshold``."""
+    return alerts.reported_risk_alerts(messages(spark, data_dir), threshold, now)
 
 
 def alert_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +103,12 @@ def alert_render(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.render_notifications(alerts.decode_envelopes(envelopes(spark, data_dir)))
 
 
-def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_stream(spark: SparkSession, data_dir: str, threshold: float = alerts.DEFAULT_THRESHOLD, now: datetime | None = None) -> DataFrame:
     """Score the reading stream and publish an alert text per alert; returns the
     published alerts read back from the topic."""
     run = new_run_dir(spark, "alert_stream")
     source = stream_source(spark, table_path(data_dir, "reading_messages"), schemas.READING_MESSAGES)
-    q = jobs.start_alert_stream(source, f"{run}/alerts", f"{run}/checkpoints/alerts")
+    q = jobs.start_alert_stream(source, f"{run}/alerts", f"{run}/checkpoints/alerts", threshold=threshold, now=now)
     jobs.run_to_end(q)
     return jobs.read_alert_topic(spark, f"{run}/alerts")
 
@@ -231,19 +231,19 @@ def drop_unparseable(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.drop_unparseable(messages(spark, data_dir))
 
 
-def ingestion_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingestion_metadata(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Random ingestion id and arrival time of each accepted message."""
-    return ingest.ingestion_metadata(messages(spark, data_dir))
+    return ingest.ingestion_metadata(messages(spark, data_dir), now)
 
 
-def event_time_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_time_fallback(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Event time text: the admission time, or the arrival time when missing."""
-    return ingest.event_time_fallback(messages(spark, data_dir))
+    return ingest.event_time_fallback(messages(spark, data_dir), now)
 
 
-def bronze_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_envelope(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Accepted messages shaped into the six bronze columns, as a batch."""
-    return ingest.bronze_envelope(messages(spark, data_dir))
+    return ingest.bronze_envelope(messages(spark, data_dir), now)
 
 
 def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,28 +251,34 @@ def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.bronze_rejects(messages(spark, data_dir))
 
 
-def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest_stream(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Land the reading stream in bronze (rejects quarantined); returns the bronze rows written."""
     run = new_run_dir(spark, "bronze_ingest_stream")
     source = stream_source(spark, table_path(data_dir, "reading_messages"), schemas.READING_MESSAGES)
-    q = jobs.start_bronze_ingest(source, f"{run}/bronze", f"{run}/rejects", f"{run}/checkpoints/bronze")
+    q = jobs.start_bronze_ingest(source, f"{run}/bronze", f"{run}/rejects", f"{run}/checkpoints/bronze", now=now)
     jobs.run_to_end(q)
     return jobs.read_batches(spark, f"{run}/bronze", schemas.BRONZE)
 
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest and alerting as two independent consumers of one stream; one row per consumer."""
+    """Ingest and alerting as two independent consumers of one stream; one row per consumer.
+
+    A consumer that fails is logged and gives no row; the other one runs to its end."""
     run = new_run_dir(spark, "stream_fanout")
+    reads = jobs.RowsRead()
+    spark.streams.addListener(reads)
     path = table_path(data_dir, "reading_messages")
     q_bronze = jobs.start_bronze_ingest(stream_source(spark, path, schemas.READING_MESSAGES),
                                         f"{run}/bronze", f"{run}/rejects", f"{run}/checkpoints/bronze")
     q_alerts = jobs.start_alert_stream(stream_source(spark, path, schemas.READING_MESSAGES),
                                        f"{run}/alerts", f"{run}/checkpoints/alerts")
-    jobs.run_to_end(q_bronze, q_alerts)
-    written_bronze = jobs.read_batches(spark, f"{run}/bronze", schemas.BRONZE).count()
-    written_alerts = jobs.read_alert_topic(spark, f"{run}/alerts").count()
-    rows = [("bronze", jobs.input_rows(q_bronze), written_bronze),
-            ("alerts", jobs.input_rows(q_alerts), written_alerts)]
+    failed = jobs.failures({"bronze": q_bronze, "alerts": q_alerts})
+    rows = []
+    if "bronze" not in failed:
+        rows.append(("bronze", reads.rows(q_bronze), jobs.read_batches(spark, f"{run}/bronze", schemas.BRONZE).count()))
+    if "alerts" not in failed:
+        rows.append(("alerts", reads.rows(q_alerts), jobs.read_alert_topic(spark, f"{run}/alerts").count()))
+    spark.streams.removeListener(reads)
     return spark.createDataFrame(rows, "consumer string, messages_read bigint, rows_written bigint")
 
 
@@ -283,29 +289,29 @@ def bronze_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- medallion --------------------------------------------------------------------
 
-def _refresh(spark: SparkSession, data_dir: str, dedup: bool) -> DataFrame:
+def _refresh(spark: SparkSession, data_dir: str, dedup: bool, now: datetime | None) -> DataFrame:
     run = new_run_dir(spark, "medallion_refresh")
     silver_t = AppendTable(spark, schemas.SILVER, f"{run}/silver", table_path(data_dir, "silver_readings"))
     gold_t = AppendTable(spark, schemas.GOLD, f"{run}/gold", table_path(data_dir, "gold_readings"))
     result = refresh.medallion_refresh(spark, bronze(spark, data_dir), silver_t, gold_t,
-                                       load_id=uuid.uuid4().hex[:12], dedup=dedup)
+                                       load_id=uuid.uuid4().hex[:12], now=now, dedup=dedup)
     return result.appended()
 
 
-def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_refresh(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """One refresh: new bronze readings into silver, new valid silver rows into gold,
     feature view replaced; returns the appended rows."""
-    return _refresh(spark, data_dir, dedup=False)
+    return _refresh(spark, data_dir, dedup=False, now=now)
 
 
-def medallion_refresh_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_refresh_dedup(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The refresh with deduplication of candidate silver rows switched on."""
-    return _refresh(spark, data_dir, dedup=True)
+    return _refresh(spark, data_dir, dedup=True, now=now)
 
 
-def silver_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_extract(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Every bronze payload typed and cleaned into the fifteen silver columns."""
-    return medallion.silver_extract(bronze(spark, data_dir))
+    return medallion.silver_extract(bronze(spark, data_dir), now)
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,9 +334,17 @@ def required_keys_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.required_keys_filter(bronze(spark, data_dir))
 
 
-def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extracted bronze readings whose key silver does not hold yet."""
-    return medallion.silver_incremental(bronze(spark, data_dir), silver(spark, data_dir))
+def _append(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` as a load of table ``name`` and read that load back."""
+    table = AppendTable(spark, rows.schema, f"{new_run_dir(spark, 'append')}/{name}", table_path(data_dir, name))
+    load_id = uuid.uuid4().hex[:12]
+    table.append(rows, load_id)
+    return table.load(load_id)
+
+
+def silver_incremental(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """Append extracted bronze readings whose key silver does not hold yet; returns them."""
+    return _append(spark, data_dir, "silver_readings", medallion.silver_incremental(bronze(spark, data_dir), silver(spark, data_dir), now))
 
 
 def gold_valid_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,8 +353,8 @@ def gold_valid_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """VALID silver rows whose key gold does not hold yet."""
-    return medallion.gold_incremental(silver(spark, data_dir), gold(spark, data_dir))
+    """Append VALID silver rows whose key gold does not hold yet; returns them."""
+    return _append(spark, data_dir, "gold_readings", medallion.gold_incremental(silver(spark, data_dir), gold(spark, data_dir)))
 
 
 def feature_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,9 +362,9 @@ def feature_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.feature_projection(gold(spark, data_dir))
 
 
-def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_readings(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Extracted readings, one per patient and event time, earliest ingestion first."""
-    return medallion.dedup_candidates(bronze(spark, data_dir))
+    return medallion.dedup_candidates(bronze(spark, data_dir), now)
 
 
 def silver_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,18 +481,18 @@ def risk_classifier(spark: SparkSession, data_dir: str, threshold: float = 0.8)
     return scored
 
 
-def risk_forecast_labels(spark: SparkSession, data_dir: str, horizon_days: int = 1) -> DataFrame:
-    """Daily patient means paired with the mean risk ``horizon_days`` later."""
-    return models.forecast_labels(models.daily_means(gold(spark, data_dir)), horizon_days)
+def risk_forecast_labels(spark: SparkSession, data_dir: str, h: int = 1) -> DataFrame:
+    """Daily patient means paired with the mean risk ``h`` later."""
+    return models.forecast_labels(models.daily_means(gold(spark, data_dir)), h)
 
 
-def risk_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 1) -> DataFrame:
-    """Forecast each patient's mean risk ``horizon_days`` ahead from daily means."""
+def risk_forecast(spark: SparkSession, data_dir: str, h: int = 1) -> DataFrame:
+    """Forecast each patient's mean risk ``h`` ahead from daily means."""
     daily = models.daily_means(gold(spark, data_dir)).checkpoint(eager=True)
-    labelled = models.with_eval_mark(models.forecast_labels(daily, horizon_days), key=models.FORECAST_KEY)
+    labelled = models.with_eval_mark(models.forecast_labels(daily, h), key=models.FORECAST_KEY)
     model = models.fit_forecast(labelled.filter(~F.col("is_eval")))
     scored = model.transform(daily)
-    return scored.select("Patient_ID", "day", F.date_add(F.col("day"), horizon_days).alias("forecast_day"),
+    return scored.select("Patient_ID", "day", F.date_add(F.col("day"), h).alias("forecast_day"),
                          "avg_risk", "forecast_risk")
 
 
@@ -503,6 +517,11 @@ def risk_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.risk_levels(gold(spark, data_dir))
 
 
+def risk_band_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily readings per condition and risk band."""
+    return reports.risk_band_trends(gold(spark, data_dir))
+
+
 def risk_levels_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk bands with an approximate distinct patient count."""
     return reports.risk_levels(gold(spark, data_dir), approximate=True)

@@ -15,12 +15,15 @@ its earlier attempt instead of adding rows.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
+from threading import Event
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from vitalflow.functions import codec
@@ -75,9 +78,33 @@ REJECTS = StructType([
 ])
 
 
-def input_rows(query: StreamingQuery) -> int:
-    """Rows the query has read, from its progress reports."""
-    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+class RowsRead(StreamingQueryListener):
+    """Counts the rows that queries read, over all their micro-batches.
+
+    A query's own progress history keeps only the latest ones."""
+
+    def __init__(self) -> None:
+        self._rows: dict[str, int] = {}
+        self._ended: dict[str, Event] = {}
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        run = str(event.progress.runId)
+        self._rows[run] = self._rows.get(run, 0) + event.progress.numInputRows
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended.setdefault(str(event.runId), Event()).set()
+
+    def rows(self, query: StreamingQuery, patience: float = 60) -> int:
+        """Rows read by a query that has ended, once its last report is in."""
+        if not self._ended.setdefault(str(query.runId), Event()).wait(patience):
+            raise TimeoutError(f"no final report of streaming query {query.runId}")
+        return self._rows.get(str(query.runId), 0)
 
 
 # --- bronze ingest ----------------------------------------------------------
@@ -221,8 +248,21 @@ def run_to_end(*queries: StreamingQuery) -> None:
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
 
+
+def failures(queries: dict[str, StreamingQuery]) -> dict[str, StreamingQueryException]:
+    """Wait for every query to end, whatever becomes of the others; those that failed, by name."""
+    failed = {}
+    for name, query in queries.items():
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            logging.getLogger(__name__).error("streaming query %s failed: %s", name, error)
+            failed[name] = error
+    return failed
+
+
 __all__ = [
     "Trigger", "start_bronze_ingest", "start_alert_stream", "start_notifications",
     "start_topic_notifications", "start_silver_stream", "read_batches", "read_alert_topic",
-    "read_outbox", "run_to_end", "input_rows", "REJECTS", "BRONZE", "SILVER", "E2E_OUTBOX",
+    "read_outbox", "run_to_end", "failures", "RowsRead", "REJECTS", "BRONZE", "SILVER", "E2E_OUTBOX",
 ]
