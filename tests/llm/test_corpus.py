@@ -76,6 +76,14 @@ def test_similar_groups(docs, rows, empty):
     assert jaccard.similar_groups(empty).count() == 0
 
 
+def test_near_copies_of_a_text_that_many_partitions_hold(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(i, text) for i in range(4)] + [(4, f"{text} more"), (5, f"{text} and more"), (6, "something else altogether is said here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(7, "doc_id")
+    got = {r.doc_id: r.component_id for r in jaccard.similar_groups(docs).collect()}
+    assert got == dict.fromkeys(range(6), 0) | {6: 6}
+
+
 def test_mixing_meets_targets(docs, rows, empty):
     got = mixing.mix(docs, block_words=8, shard_words=500).collect()
     assert len(got) == len(rows) and all(r.taken <= 2 * r.size for r in got)

@@ -143,34 +143,38 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     column = Window.partitionBy("shingle").orderBy(F.desc("common"), "set")
     heads = profiles.select("set", "n", "common", F.explode("heads").alias("shingle"))
-    columns = heads.select("*", F.first(F.struct("set", "n")).over(column).alias("top"), F.lead("set").over(column).alias("after"), F.lag("set").over(column).alias("before"))
-    columns = columns.filter("not set <=> before and (set != top.set or after != set)").select("shingle", "set", "n", "top")
+    whole = column.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = heads.select("*", F.first(F.struct("set", "n")).over(whole).alias("top"), F.last("set").over(whole).alias("last"), F.lag("set").over(column).alias("before"))
+    columns = columns.filter("not set <=> before and top.set != last").select("shingle", "set", "n", "top")
     columns = stored(columns, "shared-columns")
 
-    def enough(times: int = 1) -> str:
-        """Whether sets of n and m shingles that share ``shared`` of their first ones can link:
-        at most the rest of the larger set can come on top of these."""
-        least = f"({ALIKE} * (n + m) + {99 + ALIKE}) div {100 + ALIKE} - ({ALIKE} * greatest(n, m) + 99) div 100 + 1"
-        return f"100 * least(n, m) >= {ALIKE} * greatest(n, m) and {times} * shared >= {least}"
+    # Two sets can share no more of their first shingles than each shares with anyone.
+    most = stored(columns.groupBy("set").agg(F.count("*").alias("most")), "shared-counts")
+    fits = f"100 * least(n, m) >= {ALIKE} * greatest(n, m)"
+    # What sets of n and m shingles that link share of their first ones: only the rest of the larger set can come on top.
+    least = f"(({ALIKE} * (n + m) + {99 + ALIKE}) div {100 + ALIKE} - ({ALIKE} * greatest(n, m) + 99) div 100 + 1)"
 
     # A set may be tied to several others in place of one, so a third of the count will do here.
     first = columns.filter("set != top.set").groupBy(F.col("top.set").alias("a"), F.col("set").alias("b")).agg(F.max("top.n").alias("n"), F.max("n").alias("m"), F.count("*").alias("shared"))
-    first = first.filter(enough(3)).select("a", "b")
+    first = first.filter(f"{fits} and 3 * shared >= {least}")
+    for side in ("a", "b"):
+        first = first.join(most.withColumnsRenamed({"set": side}), side).filter(f"most >= {least}").drop("most")
+    first = first.select("a", "b")
     links = _linked(first, docs, sets)
     groups = stored(components(links), "groups").withColumnsRenamed({"node": "set", "component": "group"})
-    grouped = columns.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    grouped = columns.join(most.join(groups, "set", "left"), "set").withColumn("group", F.coalesce("group", "set"))
     tops = groups.select(F.col("set").alias("top_set"), F.col("group").alias("top_group"))
-    grouped = grouped.join(tops, F.col("top.set") == F.col("top_set"), "left").select("shingle", "set", "n", "group", F.coalesce("top_group", "top.set").alias("top_group"))
+    grouped = grouped.join(tops, F.col("top.set") == F.col("top_set"), "left").select("shingle", "set", "n", "most", "group", F.coalesce("top_group", "top.set").alias("top_group"))
     grouped = stored(grouped, "grouped-columns")
-    apart = grouped.filter("group != top_group").select("shingle", F.col("set").alias("b"), F.col("n").alias("m"), F.col("group").alias("other_group"))
-    rest = grouped.join(apart, "shingle").filter(f"group != other_group and (group = top_group or set < b) and 100 * least(n, m) >= {ALIKE} * greatest(n, m)")
+    apart = grouped.filter("group != top_group").select("shingle", F.col("set").alias("b"), F.col("n").alias("m"), F.col("most").alias("other_most"), F.col("group").alias("other_group"))
+    rest = grouped.join(apart, "shingle").filter(f"group != other_group and (group = top_group or set < b) and {fits} and least(most, other_most) >= {least}")
     rest = rest.groupBy(F.least("set", "b").alias("a"), F.greatest("set", "b").alias("b")).agg(F.first(F.least("n", "m")).alias("n"), F.first(F.greatest("n", "m")).alias("m"), F.count("*").alias("shared"))
-    rest = rest.filter(enough()).select("a", "b")
+    rest = rest.filter(f"shared >= {least}").select("a", "b")
     groups = components(links.union(_linked(rest, docs, sets))).withColumnsRenamed({"node": "set", "component": "group"})
 
     named = stored(sets.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set")), "grouped-sets")
-    least = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    named = stored(named.join(least, "group").select("set", "component_id"), "set-components")
+    smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    named = stored(named.join(smallest, "group").select("set", "component_id"), "set-components")
     return profiles.join(named, "set", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
