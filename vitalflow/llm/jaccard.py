@@ -33,6 +33,8 @@ ALIKE = 75
 _BITS = 18
 #: Documents that are compared with one in a single task.
 BLOCK = 1000
+#: Bits that say which documents are compared: at most a million 64-bit words are broadcast.
+_MARKS = 1 << 26
 
 
 def _sets(column: pa.Array, frequency: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,6 +89,14 @@ def _profiles(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n long, set long, common float, heads array<long>")
 
 
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose id isn't in ``wanted``, so that few texts are shuffled."""
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(_MARKS))
+    marks = wanted.select(F.floor(mark / 64).alias("word"), (mark % 64).cast("int").alias("bit")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    marked = docs.withColumns({"mark_word": F.floor(mark / 64), "mark_bit": (mark % 64).cast("int")}).join(F.broadcast(marks), F.col("mark_word") == F.col("word"))
+    return marked.filter("shiftrightunsigned(bits, mark_bit) & 1L = 1L").select(*docs.columns)
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (sets a, b) that share enough, by comparing all shingles.
 
@@ -124,7 +134,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
                     found.append((a.as_py(), b.as_py()))
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    texts = joined(docs, wanted, ["doc_id"]).select("text", "set", "places")
+    texts = joined(_marked(docs, wanted), wanted, ["doc_id"]).select("text", "set", "places")
     blocks = texts.mapInArrow(expand, "a long, block long, part int, set long, shingles binary")
     return stored(blocks.repartition("a", "block").sortWithinPartitions("a", "block", "part").mapInArrow(compare, "a long, b long"), "linked-sets")
 
