@@ -147,6 +147,24 @@ def test_token_files_round_trip(spark, docs, rows, empty, tmp_path):
     assert token_files.read_tokens(spark, str(tmp_path / "none")).count() == 0
 
 
+@pytest.mark.parametrize(("name", "keeps_space"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_added_tokens_within_texts(name, keeps_space, monkeypatch):
+    from tokenizers import Tokenizer
+
+    from vitalflow.llm import encoder
+
+    path = tokenizer(name)
+    plain = Tokenizer.from_file(path)
+    # Made up for the test: texts that hold the tokenizer's own end marker.
+    texts = [f"End.{a}<|endoftext|>{b}Next  one" for a in ("", " ", "\n\n", " \t ") for b in ("", " ", "\n\n", "<|endoftext|>")] + ["<|endoftext|>", "\n\n<|endoftext", "a  b"]
+    want = [[*plain.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    with open(path, encoding="utf-8") as file:
+        own = encoder.Encoder(file.read(), keeps_space)
+    assert [ids.tolist() for ids in own.encode(texts, 2)] == want
+    monkeypatch.setattr(encoder, "AT_ONCE", 1)  # every text is now a long one
+    assert [ids.tolist() for ids in own.encode(texts, 2)] == want
+
+
 def test_fingerprints_estimate_resemblance(spark):
     rng = random.Random(3)
     words = sentence(rng, 2000).split()

@@ -1,15 +1,17 @@
 """Fast token ids from public tokenizer files.
 
-Both kinds of tokenizer split a text at white space before anything else, so each
-stretch between can be encoded alone and its ids reused wherever it occurs again.
+Both kinds of tokenizer first take out their added tokens, such as an end marker, and then
+split what lies between at white space. So each stretch can be encoded alone and its ids
+reused wherever it occurs again.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 from pyspark import Broadcast
@@ -34,6 +36,8 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.pattern = WITH_SPACE if keeps_space else WITHOUT_SPACE
+        added = sorted((t["content"] for t in json.loads(definition).get("added_tokens") or []), key=len, reverse=True)
+        self.added = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
         self._forget()
 
     def _forget(self) -> None:
@@ -49,6 +53,11 @@ class Encoder:
         self.length = np.concatenate([self.length, length])
         self.ids = np.concatenate([self.ids, flat])
 
+    def _stretches(self, text: str) -> Iterator[str]:
+        """What can be encoded alone; white space before an added token ends there, as at the end of a text."""
+        between = self.added.split(text) if self.added else [text]
+        return chain.from_iterable([part] if k % 2 else (m.group() for m in self.pattern.finditer(part)) for k, part in enumerate(between))
+
     def _known(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all parts in a row, and how many each part has."""
         where = np.fromiter(map(self.number.get, parts, repeat(-1)), np.int64, len(parts))
@@ -68,13 +77,16 @@ class Encoder:
         for text in texts:
             if text and len(text) > 8 * AT_ONCE:
                 yield from self._flush(parts, counts, end)
-                parts, counts, found = [], [], self.pattern.finditer(text)
+                parts, counts, found = [], [], self._stretches(text)
                 pieces = []
-                while some := [m.group() for m in islice(found, AT_ONCE)]:
+                while some := list(islice(found, AT_ONCE)):
                     pieces.append(self._known(some)[0])
                 yield np.concatenate([*pieces, end]).astype(np.uint32)
                 continue
-            found = self.pattern.findall(text) if text else []
+            if text and self.added and self.added.search(text):
+                found = list(self._stretches(text))
+            else:
+                found = self.pattern.findall(text) if text else []
             parts += found
             counts.append(len(found))
             if len(parts) > AT_ONCE:
