@@ -188,6 +188,19 @@ def test_repeated_passages(spark, docs, empty):
     assert passages.repeated_passages(docs).count() > 0 and passages.repeated_passages(empty).count() == 0
 
 
+def test_short_passages_are_found_whole(spark):
+    rng = random.Random(4)
+    made, want = [], {}
+    for i in range(0, 400, 2):
+        passage = " ".join("".join(rng.choice("abcdeé") for _ in range(rng.randint(2, 5))) for _ in range(51))
+        for k in (i, i + 1):
+            ahead = sentence(rng, 60, "qrstuvwxyz" if k == i else "ghijklmnop")
+            made.append((k, f"{ahead} {passage} {sentence(rng, 60, 'qrstuvwxyz' if k == i else 'ghijklmnop')}"))
+        want[i + 1] = (len(ahead.encode()) + 1, len(passage.encode()), i)
+    found = passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.start, r.length, r.kept_doc_id) for r in found} == want and len(found) == len(want)
+
+
 def test_text_scores(docs, rows, empty):
     got = suffix_tree.score(docs, F.col("doc_id") % 4 == 1).collect()
     held = [i is not None and i % 4 == 1 for i, *_ in rows]
