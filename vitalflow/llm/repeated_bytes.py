@@ -171,8 +171,9 @@ def _anchored(docs: DataFrame, least: int) -> DataFrame:
 
 
 def _met(found: DataFrame) -> DataFrame:
-    """Stretches whose anchor occurs more than once."""
-    return stored(found.join(found.groupBy("key").count().filter("count > 1"), "key", "left_semi").select("doc_id", "print", *_FORM, "at"), "shared-anchors")
+    """Stretches whose anchor occurs more than once. The anchors are stored first, so that Spark can split one that very many stretches have."""
+    anchors = stored(found.groupBy("key").count().filter("count > 1").select("key"), "repeated-anchors")
+    return stored(found.join(anchors, "key", "left_semi").select("doc_id", "print", *_FORM, "at"), "shared-anchors")
 
 
 def _with_bytes(docs: DataFrame, forms: DataFrame, least: int) -> DataFrame:
@@ -271,15 +272,21 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                data, own = text_bytes(batch.column(1).slice(k, 1))[0], batch.column(2).slice(k, 1).flatten()
+            for part in slices(batch, 1):
+                data, offsets = text_bytes(part.column(1))
+                own, doc = part.column(2).flatten(), pc.list_parent_indices(part.column(2)).to_numpy()
                 change = np.zeros(len(data) + 1, np.int32)
-                np.add.at(change, own.field("start").to_numpy(), 1)
-                np.subtract.at(change, own.field("end").to_numpy(), 1)
-                gone = np.cumsum(change) > 0
-                edge = np.flatnonzero(np.diff(gone, prepend=False)).tolist()
-                removed = [{"start": a, "end": b} for a, b in zip(edge[::2], edge[1::2], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(k, 1), pa.array([len(data)], pa.int64()), pa.array([removed], pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))), pa.array([data[~gone[:-1]].tobytes()], pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])
+                np.add.at(change, own.field("start").to_numpy() + offsets[doc], 1)
+                np.subtract.at(change, own.field("end").to_numpy() + offsets[doc], 1)
+                gone = np.append(np.cumsum(change[:-1]) > 0, False)
+                kept = np.append(0, np.cumsum(~gone[:-1]))[offsets]
+                edge = np.append(True, gone[1:] != gone[:-1])
+                edge[offsets] = True  # what goes ends with its text
+                start, end = (np.flatnonzero(edge & flag) for flag in (gone, np.append(False, gone[:-1])))
+                first, text = np.searchsorted(start, offsets), np.searchsorted(offsets, start, "right") - 1
+                runs = pa.StructArray.from_arrays([pa.array(start - offsets[text]), pa.array(end - offsets[text])], names=["start", "end"])
+                left = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(kept), pa.py_buffer(data[~gone[:-1]])])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(offsets)), pa.ListArray.from_arrays(pa.array(first, pa.int32()), runs), left.cast(pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])
 
     return joined(docs, spans, ["doc_id", "print"], "left").select("doc_id", "text", "spans").mapInArrow(run, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
