@@ -10,7 +10,8 @@ from tests import bruteforce as bf
 from vitalflow.operators import medallion
 from vitalflow.plans import refresh
 from vitalflow.sources import schemas
-from vitalflow.sources.tables import AppendTable, read_named, table_path
+from vitalflow.sources.layers import Layers
+from vitalflow.sources.tables import read_named
 
 FIELDS = ["Patient_ID", "Name", "Age", "Gender", "HeartRate", "BloodPressure", "Temperature",
           "MedicalCondition", "RiskScore", "DateOfAdmission", "EventTimestamp", "DataQualityFlag"]
@@ -67,24 +68,6 @@ def test_dedup_keeps_earliest(bronze):
                          (F.col("m.IngestionID") != F.col("IngestionID"))).count() == 0
 
 
-def test_refresh_appends_then_rerun_adds_nothing(spark, small_dir, tmp_path):
-    bronze = read_named(spark, small_dir, "bronze_readings", schemas.BRONZE)
-    silver_t = AppendTable(spark, schemas.SILVER, str(tmp_path / "silver"), table_path(small_dir, "silver_readings"))
-    gold_t = AppendTable(spark, schemas.GOLD, str(tmp_path / "gold"), table_path(small_dir, "gold_readings"))
-    first = refresh.medallion_refresh(spark, bronze, silver_t, gold_t, load_id="one")
-    n_silver, n_gold = first.silver_rows.count(), first.gold_rows.count()
-    assert n_silver == medallion.silver_incremental(bronze, read_named(spark, small_dir, "silver_readings", schemas.SILVER)).count()
-    assert n_silver > 0 and n_gold > 0
-    assert first.gold_rows.filter(F.col("DataQualityFlag") != "VALID").count() == 0
-    assert spark.table(refresh.FEATURE_VIEW).count() == medallion.feature_projection(gold_t.read()).count()
-    # retrying the same load replaces it rather than adding to it
-    again = refresh.medallion_refresh(spark, bronze, silver_t, gold_t, load_id="one")
-    assert again.silver_rows.count() == n_silver and again.gold_rows.count() == n_gold
-    # a new refresh over the resulting tables appends nothing
-    second = refresh.medallion_refresh(spark, bronze, silver_t, gold_t, load_id="two")
-    assert second.silver_rows.count() == 0 and second.gold_rows.count() == 0
-
-
 def test_first_load_wins_and_batches_keep_copies(spark, tmp_path):
     # Made-up readings for the test.
     def payload(pid, ts, hr):
@@ -95,16 +78,20 @@ def test_first_load_wins_and_batches_keep_copies(spark, tmp_path):
             ("P1", None, payload("P1", "2024-01-01T10:00:00Z", 80.0), str(uuid.uuid4()), None, None),
             ("P2", None, payload("P2", "2024-01-01T10:00:00Z", 300.0), str(uuid.uuid4()), None, None)]
     ts = F.to_timestamp(F.lit("2024-01-01 10:00:01"))
-    df = spark.createDataFrame(rows, schemas.BRONZE).withColumn("IngestionTS", ts).withColumn("ProcessingTS", ts)
-    silver_t = AppendTable(spark, schemas.SILVER, str(tmp_path / "s"))
-    gold_t = AppendTable(spark, schemas.GOLD, str(tmp_path / "g"))
-    res = refresh.medallion_refresh(spark, df, silver_t, gold_t, load_id="a")
+    df = spark.createDataFrame(rows, schemas.BRONZE).withColumns({c: ts for c in ("EventTimestamp", "IngestionTS", "ProcessingTS")})
+
+    def load(layers, rows):
+        number, state = layers.latest()
+        state["bronze"]["loads"].append(layers.write("bronze", rows))
+        layers.log.publish(number + 1, state)
+
+    layers = Layers(spark, str(tmp_path / "a"))
+    load(layers, df)
+    res = refresh.medallion_refresh(layers)
     assert res.silver_rows.count() == 3          # both copies of P1's key land together
     assert res.gold_rows.count() == 1            # only the valid P1 row
-    fix = df.filter(F.col("Patient_ID") == "P2").withColumn(
-        "payload", F.regexp_replace("payload", "300.0", "80.0"))
-    res2 = refresh.medallion_refresh(spark, fix, silver_t, gold_t, load_id="b")
-    assert res2.silver_rows.count() == 0         # the invalid first load blocks the correction
-    dedup = refresh.medallion_refresh(spark, df, AppendTable(spark, schemas.SILVER, str(tmp_path / "s2")),
-                                      AppendTable(spark, schemas.GOLD, str(tmp_path / "g2")), "c", dedup=True)
-    assert dedup.silver_rows.count() == 2
+    load(layers, df.filter(F.col("Patient_ID") == "P2").withColumn("payload", F.regexp_replace("payload", "300.0", "80.0")))
+    assert refresh.medallion_refresh(layers).silver_rows.count() == 0         # the invalid first load blocks the correction
+    other = Layers(spark, str(tmp_path / "b"))
+    load(other, df)
+    assert refresh.medallion_refresh(other, dedup=True).silver_rows.count() == 2

@@ -21,6 +21,7 @@ CASES = [
     ("patient_trends", reports.PATIENT_TRENDS_SQL),
     ("risk_levels", reports.RISK_LEVELS_SQL),
     ("risk_band_trends", reports.RISK_BAND_TRENDS_SQL),
+    ("quality_report", reports.QUALITY_REPORT_SQL),
 ]
 
 

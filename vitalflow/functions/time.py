@@ -17,6 +17,8 @@ STRICT_UTC_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-
 # Date, T or space, time, optional 1-6 fraction digits, optional Z or +00:00.
 LENIENT_UTC_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)(Z|\+00:00)?\z"
 
+DAY_MICROS = 86_400_000_000
+
 _PARSE_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"
 
 
@@ -47,7 +49,7 @@ def parse_lenient_utc(text: Column) -> Column:
 
 def format_utc(ts: Column) -> Column:
     """Render an instant as ``yyyy-MM-ddTHH:mm:ss.ffffffZ`` in UTC."""
-    micros = F.pmod(F.unix_micros(ts), F.lit(86_400_000_000))
+    micros = F.pmod(F.unix_micros(ts), F.lit(DAY_MICROS))
 
     def part(unit: int, size: int, width: int) -> Column:
         return F.lpad((F.floor(micros / F.lit(unit)) % size).cast("string"), width, "0")
@@ -65,5 +67,8 @@ def format_utc_python(ts: datetime) -> str:
 
 
 def utc_date(ts: Column) -> Column:
-    """UTC calendar date of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+    """UTC calendar date of an instant.
+
+    Division gives a double, which is exact for whole days only: so the time of day goes first."""
+    micros = F.unix_micros(ts)
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(DAY_MICROS))) / F.lit(DAY_MICROS)).cast("int"))

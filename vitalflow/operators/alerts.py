@@ -10,9 +10,9 @@ the default threshold. All transforms are narrow: no shuffle, no Python.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalflow.functions import codec
@@ -112,6 +112,25 @@ def high_risk_alerts(messages: DataFrame, threshold: float = DEFAULT_THRESHOLD,
     return score_alerts(with_parsed_body(messages), tf.now_literal(now), threshold, rule, keep=("message_id",))
 
 
+def alert_episodes(messages: DataFrame, threshold: float = DEFAULT_THRESHOLD, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Each patient's alerts in episodes: runs in which each alert follows the one before by at most ``gap``.
+
+    Alerts are timed by ``publish_ts``, and rows with one message id are one alert. Alerts within one slot of
+    the length of ``gap`` always belong together, so they are counted per patient and slot first,
+    spread over all tasks. Only these counts are put in order: one row per slot at most, however many alerts a patient has."""
+    micros = gap // timedelta(microseconds=1)
+    scored = score_alerts(with_parsed_body(messages), F.current_timestamp(), threshold, keep=("message_id", "publish_ts"))
+    slot = F.expr(f"(unix_micros(publish_ts) - pmod(unix_micros(publish_ts), {micros + 1}L)) div {micros + 1}L")
+    alerts = scored.groupBy("Patient_ID", slot.alias("slot"), "message_id").agg(F.min("publish_ts").alias("at"), F.max("RiskScore").alias("risk"))
+    slots = alerts.groupBy("Patient_ID", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n"), F.max("risk").alias("risk"))
+    order = Window.partitionBy("Patient_ID").orderBy("slot")
+    apart = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order)) > micros
+    numbered = slots.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("episode", F.sum("new").over(order))
+    return (numbered.groupBy("Patient_ID", "episode")
+            .agg(F.min("first").alias("episode_start"), F.max("last").alias("episode_end"), F.sum("n").alias("alerts"), F.max("risk").alias("max_risk"))
+            .drop("episode"))
+
+
 def alert_records(alerts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Alerts with a fresh random ``ingestion_id`` each (unrelated to bronze ids)."""
     return alerts.select(*keep, "Patient_ID", "RiskScore", "EventTimestamp",
@@ -188,7 +207,7 @@ def render_notifications(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("decoded")).select("envelope_id", *notification_columns(), "raw")
 
 
-def wrap_in_envelopes(alert_json: DataFrame, value: str = "value") -> DataFrame:
+def wrap_in_envelopes(alert_json: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Wrap published alert texts the way a push subscription delivers them:
     ``message.data`` holds the base64 of the text."""
-    return alert_json.select(F.struct(codec.base64_of_text(F.col(value)).alias("data")).alias("message"))
+    return alert_json.select(*keep, F.struct(codec.base64_of_text(F.col(value)).alias("data")).alias("message"))

@@ -73,20 +73,13 @@ FROM daily d JOIN daily l ON l.Patient_ID = d.Patient_ID AND l.day = d.day + INT
 
 
 def training_frames(features: DataFrame) -> DataFrame:
-    """The four labelled frames stacked: target, label, age, f1, f2, f3."""
-    frames = []
-    for target in MEASURES:
+    """The four labelled frames stacked: target, label, age, f1, f2, f3. The features are read once."""
+    def row(target: str) -> Column:
         others = [m for m in MEASURES if m != target]
-        frames.append(features.select(
-            F.lit(target).alias("target"),
-            F.col(target).cast("double").alias("label"),
-            F.col("Age").cast("double").alias("age"),
-            *[F.col(c).cast("double").alias(f"f{i + 1}") for i, c in enumerate(others)],
-        ))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        return F.struct(F.lit(target).alias("target"), F.col(target).cast("double").alias("label"), F.col("Age").cast("double").alias("age"),
+                        *[F.col(c).cast("double").alias(f"f{i + 1}") for i, c in enumerate(others)])
+
+    return features.select(F.explode(F.array(*[row(t) for t in MEASURES])).alias("frame")).select("frame.*")
 
 
 def eval_mark(key: list[Column], seed: int = DEFAULT_SEED, fraction: float = EVAL_FRACTION) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow.functions import time as tf
+from vitalflow.operators.medallion import DEFAULT_RANGES, FIELDS, VALID, ValidRanges, has_required_keys, with_payload_fields
 
 TREND_KEY = ["Patient_ID", "day"]
 TREND_COLUMNS = ["Patient_ID", "day", "readings", "avg_heart_rate", "avg_blood_pressure",
@@ -57,6 +58,52 @@ GROUP BY 1, 2, 3
 """
 
 
+QUALITY_REPORT_SQL = """
+WITH measures AS (
+  SELECT CAST(timezone('UTC', EventTimestamp) AS DATE) AS day, unnest([
+    {'measure': 'Age', 'v': CAST(Age AS DOUBLE), 'low': 0, 'high': 120}, {'measure': 'HeartRate', 'v': HeartRate, 'low': 40, 'high': 180},
+    {'measure': 'BloodPressure', 'v': BloodPressure, 'low': 80, 'high': 200}, {'measure': 'Temperature', 'v': Temperature, 'low': 90, 'high': 110},
+    {'measure': 'RiskScore', 'v': RiskScore, 'low': 0, 'high': 1}]) AS m
+  FROM silver_readings)
+SELECT day, m.measure AS measure, count(*) AS readings, count(*) FILTER (m.v IS NULL OR isnan(m.v)) AS missing,
+       count(*) FILTER (m.v IS NOT NULL AND NOT isnan(m.v) AND NOT m.v BETWEEN m.low AND m.high) AS out_of_range
+FROM measures GROUP BY ALL
+"""
+
+
+def quality_report(silver: DataFrame, ranges: ValidRanges = DEFAULT_RANGES) -> DataFrame:
+    """Per UTC day and measure: readings, those without the measure (null or NaN) and those outside its valid range.
+
+    All five measures are counted in one pass; the few counts of a day then become five rows."""
+    bounds = {"Age": ranges.age, "HeartRate": ranges.heart_rate, "BloodPressure": ranges.blood_pressure, "Temperature": ranges.temperature, "RiskScore": ranges.risk}
+    counts = []
+    for name, (low, high) in bounds.items():
+        value = F.col(name).cast("double")
+        missing = value.isNull() | F.isnan(value)
+        counts += [F.count_if(missing).alias(f"{name}_missing"), F.count_if(~missing & ~value.between(low, high)).alias(f"{name}_out")]
+    daily = with_day(silver).groupBy("day").agg(F.count(F.lit(1)).alias("readings"), *counts)
+    rows = F.array(*[F.struct(F.lit(n).alias("measure"), F.col(f"{n}_missing").alias("missing"), F.col(f"{n}_out").alias("out_of_range")) for n in bounds])
+    return daily.select("day", "readings", F.explode(rows).alias("m")).select("day", "m.measure", "readings", "m.missing", "m.out_of_range")
+
+
+def layer_reconciliation(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """How far each reading key in bronze got, with the rows that each layer has of it.
+
+    ``status`` is in_gold, waiting_gold (a VALID silver row), invalid (only others), or waiting_silver. Bronze rows
+    without a usable key share one row of status no_key. Rows of all three tables are counted in one
+    aggregate, with partial counts in each task, so that a key with very many copies costs no more than others."""
+    fields = with_payload_fields(bronze)
+    keyed = F.coalesce(has_required_keys(), F.lit(False))
+    payload = F.col(FIELDS)
+    tagged = fields.select(F.when(keyed, payload["Patient_ID"]).alias("Patient_ID"), F.when(keyed, tf.parse_strict_utc(payload["EventTimestamp"])).alias("EventTimestamp"), F.lit("bronze").alias("layer"), F.lit(False).alias("valid"))
+    tagged = tagged.unionByName(silver.select("Patient_ID", "EventTimestamp", F.lit("silver").alias("layer"), (F.col("DataQualityFlag") == VALID).alias("valid")))
+    tagged = tagged.unionByName(gold.select("Patient_ID", "EventTimestamp", F.lit("gold").alias("layer"), F.lit(False).alias("valid")))
+    counts = tagged.groupBy("Patient_ID", "EventTimestamp").agg(*[F.count_if(F.col("layer") == t).alias(f"{t}_rows") for t in ("bronze", "silver", "gold")], F.max("valid").alias("valid"))
+    status = (F.when(F.col("EventTimestamp").isNull(), "no_key").when(F.col("gold_rows") > 0, "in_gold").when(F.col("valid"), "waiting_gold")
+              .when(F.col("silver_rows") > 0, "invalid").otherwise("waiting_silver"))
+    return counts.filter("bronze_rows > 0").select("Patient_ID", "EventTimestamp", "bronze_rows", "silver_rows", "gold_rows", status.alias("status"))
+
+
 def with_day(gold: DataFrame) -> DataFrame:
     return gold.withColumn("day", tf.utc_date(F.col("EventTimestamp")))
 

@@ -8,41 +8,47 @@ gold grows meanwhile or executors are lost.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.operators import medallion, models
 from vitalflow.sources.tables import read_table
+from vitalflow.sources.versions import VersionLog, VersionTaken
 
 
 class ModelStore:
-    """Named models saved under one folder; saving a name replaces the last model."""
+    """Named models under one folder. A new model is saved beside the old one and then published
+    in one step, so readers, also during a save or after one that failed, find a whole model."""
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _versions(self, name: str) -> VersionLog:
+        return VersionLog(self.spark, f"{self.root}/{name}/versions")
 
     def save(self, model: PipelineModel, name: str) -> None:
-        model.write().overwrite().save(self.path(name))
+        """Save a model as the newest of its name; of two saved at once, the later one counts."""
+        path = f"{self.root}/{name}/{uuid.uuid4().hex[:12]}"
+        model.save(path)
+        versions = self._versions(name)
+        while True:
+            try:
+                return versions.publish(versions.latest()[0] + 1, {"path": path})
+            except VersionTaken:
+                continue
 
     def load(self, name: str) -> PipelineModel:
-        return PipelineModel.load(self.path(name))
+        return PipelineModel.load(self._versions(name).latest()[1]["path"])
 
-    def has(self, spark: SparkSession, name: str) -> bool:
-        """Whether the model was saved. Any error but a missing folder is raised."""
-        try:
-            spark.read.text(f"{self.path(name)}/metadata")
-            return True
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return False
-            raise
+    def has(self, name: str) -> bool:
+        """Whether a model of this name was published."""
+        return self._versions(name).latest()[0] > 0
 
 
 def feature_snapshot(gold: DataFrame, seed: int = models.DEFAULT_SEED) -> DataFrame:
@@ -90,17 +96,17 @@ def metrics_report(fits: dict[str, models.Fit], snapshot: DataFrame, run_id: str
     return rows
 
 
-def load_models(store: ModelStore) -> dict[str, PipelineModel]:
-    return {t: store.load(models.MODEL_NAMES[t]) for t in models.MEASURES}
+def load_models(store: ModelStore, targets=models.MEASURES) -> dict[str, PipelineModel]:
+    return {t: store.load(models.MODEL_NAMES[t]) for t in targets}
 
 
-def ensure_models(spark: SparkSession, gold: DataFrame, store: ModelStore,
+def ensure_models(spark: SparkSession, gold: DataFrame, store: ModelStore, targets=models.MEASURES,
                   seed: int = models.DEFAULT_SEED) -> dict[str, PipelineModel]:
-    """Load the four saved models, training and saving any that are missing."""
-    missing = [t for t in models.MEASURES if not store.has(spark, models.MODEL_NAMES[t])]
+    """Load the saved models of ``targets``, training and saving any that are missing."""
+    missing = [t for t in targets if not store.has(models.MODEL_NAMES[t])]
     if missing:
         train_models(feature_snapshot(gold, seed), store, missing, seed)
-    return load_models(store)
+    return load_models(store, targets)
 
 
 def train_and_score(spark: SparkSession, gold: DataFrame, store: ModelStore,
@@ -112,6 +118,32 @@ def train_and_score(spark: SparkSession, gold: DataFrame, store: ModelStore,
     return models.prediction_report(load_models(store), snapshot)
 
 
+def forecast_backtest(gold: DataFrame, h: int = 1, test_days: int = 7, seed: int = models.DEFAULT_SEED) -> DataFrame:
+    """Forecast each of the latest days with a model that knows only what was known ``h`` days before.
+
+    One row per target day with training rows: target_day, n_train, n_eval, mae, rmse and baseline_rmse, the error
+    of forecasting the mean training label. The models are independent and fitted side by side."""
+    labelled = models.forecast_labels(models.daily_means(gold).checkpoint(), h)
+    frame = labelled.withColumn("target_day", F.date_add("day", h)).checkpoint()
+    latest = [r[0] for r in frame.select("target_day").distinct().orderBy(F.desc("target_day")).limit(test_days).collect()]
+
+    def judged(day: date) -> DataFrame | None:
+        train = frame.filter(F.col("target_day") <= F.lit(day - timedelta(days=h)))
+        known = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
+        if not known["n"]:
+            return None
+        scored = models.fit_forecast(train, seed).transform(frame.filter(F.col("target_day") == F.lit(day)))
+        errors = models.error_metrics(scored, "label", "forecast_risk", known["mean"])
+        return errors.select(F.lit(day).alias("target_day"), F.lit(known["n"]).cast("bigint").alias("n_train"), "n_eval", "mae", "rmse", "baseline_rmse")
+
+    with ThreadPoolExecutor(max_workers=max(1, len(latest))) as pool:
+        rows = [r for r in pool.map(judged, latest) if r is not None]
+    return reduce(DataFrame.unionByName, rows) if rows else gold.sparkSession.createDataFrame([], BACKTEST)
+
+
+BACKTEST = "target_day date, n_train bigint, n_eval bigint, mae double, rmse double, baseline_rmse double"
+
+
 def write_run_partition(df: DataFrame, table_dir: str) -> None:
     """Replace the ``run_id`` partitions present in ``df``; other runs stay."""
     (df.write.partitionBy("run_id").mode("overwrite")

@@ -1,11 +1,10 @@
-"""Scheduled refresh: bronze -> silver -> gold, then the feature view.
-
-Silver is appended before gold reads it; gold takes every VALID silver row
-(old and new) whose key gold lacks; the feature view is then replaced so that
-it lists the new gold files. Each refresh writes its rows as one load of the
-target tables, so a retried refresh replaces its own earlier attempt and a
-rerun over the resulting tables appends nothing. Plain Parquet has no
-transactions: run one refresh at a time per table set.
+"""Scheduled jobs over the stored layers: ingest, refresh and corrections.
+
+A refresh reads only loads that it has not read before. Bronze rows whose key silver lacks are
+appended to silver, then VALID silver rows whose key gold lacks to gold, and both appear
+in one step with the record of what was read. A run that fails changes nothing, a rerun
+appends nothing, and a second run at the same time is refused. Keys are looked up only in the
+days of the new rows.
 """
 
 from __future__ import annotations
@@ -13,13 +12,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow.functions import time as tf
-from vitalflow.operators import medallion
-from vitalflow.sources.schemas import SILVER_COLUMNS
-from vitalflow.sources.tables import AppendTable
+from vitalflow.operators import ingest, medallion
+from vitalflow.sources.layers import Layers, days_of
+from vitalflow.sources.schemas import READING_KEY, SILVER_COLUMNS
+from vitalflow.streaming import jobs
 
 FEATURE_VIEW = "gold_features"
 
@@ -36,20 +36,89 @@ class RefreshResult:
                 .unionByName(self.gold_rows.select(F.lit("gold").alias("layer"), *SILVER_COLUMNS)))
 
 
-def medallion_refresh(spark: SparkSession, bronze: DataFrame, silver: AppendTable, gold: AppendTable,
-                      load_id: str, now: datetime | None = None, dedup: bool = False,
-                      view_name: str = FEATURE_VIEW) -> RefreshResult:
-    """Run one refresh as load ``load_id`` of the silver and gold tables."""
-    now_col = tf.now_literal(now)
-    candidates = medallion.silver_candidates(bronze, now_col)
-    if dedup:
-        candidates = medallion.dedup_readings(candidates)
-    new_silver = medallion.new_by_key(candidates, silver.read(exclude_load=load_id))
-    silver.append(new_silver, load_id)
+def _append_new(layers: Layers, state: dict, source: str, target: str, rows: DataFrame) -> list[str]:
+    """Write those of ``rows`` whose key ``target`` lacks as a load of it, and note in ``state`` what was read."""
+    loads = []
+    if not rows.isEmpty():
+        loads = [layers.write(target, medallion.new_by_key(rows, layers.read(target, state, days=days_of(rows))))]
+    state[target]["seen"] = list(state[source]["loads"])
+    state[target]["loads"] = state[target]["loads"] + loads
+    return loads
 
-    new_gold = medallion.gold_incremental(silver.read(), gold.read(exclude_load=load_id))
-    gold.append(new_gold, load_id)
 
-    features = medallion.feature_projection(gold.read())
+def _refresh(layers: Layers, now: Column, dedup: bool, view_name: str) -> RefreshResult:
+    number, state = layers.latest()
+    silver_loads, gold_loads = [], []
+    if fresh := layers.unseen(state, "bronze", "silver"):
+        candidates = medallion.silver_candidates(layers.read("bronze", state, fresh), now)
+        silver_loads = _append_new(layers, state, "bronze", "silver", layers.staged(medallion.dedup_readings(candidates) if dedup else candidates))
+    if fresh := layers.unseen(state, "silver", "gold"):
+        gold_loads = _append_new(layers, state, "silver", "gold", medallion.gold_valid_filter(layers.read("silver", state, fresh)))
+    if state != layers.latest()[1]:
+        layers.log.publish(number + 1, state)
+    features = medallion.feature_projection(layers.read("gold", state))
     features.createOrReplaceTempView(view_name)
-    return RefreshResult(silver.load(load_id), gold.load(load_id), features)
+    return RefreshResult(layers.read("silver", state, silver_loads), layers.read("gold", state, gold_loads), features)
+
+
+def medallion_refresh(layers: Layers, now: datetime | None = None, dedup: bool = False, view_name: str = FEATURE_VIEW) -> RefreshResult:
+    """Load new bronze rows into silver, new valid silver rows into gold, and replace the feature view.
+
+    Raises WriterBusy while another run changes the same tables."""
+    with layers.writer():
+        return _refresh(layers, tf.now_literal(now), dedup, view_name)
+
+
+def ingest_to_gold(layers: Layers, messages: DataFrame, now: datetime | None = None, view_name: str = FEATURE_VIEW) -> RefreshResult:
+    """Append new messages of a stream to bronze, quarantine those refused, then refresh silver and gold.
+
+    The stream's checkpoint is kept with the tables, so each message is read once over all runs.
+    A batch that is repeated after a failure writes its load anew instead of a second one."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        load, arrival = jobs.batch_name(batch, batch_id), tf.now_literal(now)
+        reasoned = ingest.with_reject_reason(batch).persist()
+        try:
+            jobs.write_batch(reasoned.filter("reason is not null").select("message_id", "publish_ts", "reason"), f"{layers.root}/rejects", batch_id)
+            number, state = layers.latest()
+            if load not in state["bronze"]["loads"]:
+                layers.write("bronze", reasoned.filter("reason is null").select(*ingest.bronze_columns(F.col(ingest.MSG), arrival)), load)
+                state["bronze"]["loads"] = state["bronze"]["loads"] + [load]
+                layers.log.publish(number + 1, state)
+        finally:
+            reasoned.unpersist()
+
+    with layers.writer():
+        jobs.run_to_end(messages.writeStream.foreachBatch(append).option("checkpointLocation", f"{layers.root}/checkpoints/messages").trigger(availableNow=True).start())
+        return _refresh(layers, tf.now_literal(now), dedup=False, view_name=view_name)
+
+
+def corrections(bronze: DataFrame, silver: DataFrame, now: Column) -> DataFrame:
+    """For each key that silver holds without a VALID row, the VALID reading in bronze that came last."""
+    bad = silver.groupBy(*READING_KEY).agg(F.max(F.col("DataQualityFlag") == medallion.VALID).alias("good")).filter("not good").drop("good")
+    valid = medallion.gold_valid_filter(medallion.silver_candidates(bronze, now)).join(bad, READING_KEY, "left_semi").select(*SILVER_COLUMNS)
+    rest = [c for c in SILVER_COLUMNS if c not in [*READING_KEY, "IngestionTS", "IngestionID"]]
+    last = valid.groupBy(*READING_KEY).agg(F.max(F.struct("IngestionTS", "IngestionID", *rest)).alias("last"))
+    return last.select(*READING_KEY, "last.*").select(*SILVER_COLUMNS)
+
+
+def reload_corrections(layers: Layers, now: datetime | None = None) -> DataFrame:
+    """Put valid deliveries in the place of readings that were first loaded in a bad version; returns them.
+
+    The days with corrections are written anew, all other rows as they were, and one version
+    brings in the new files of silver and gold together. Until then readers see the old ones."""
+    with layers.writer():
+        number, state = layers.latest()
+        found = layers.staged(corrections(layers.read("bronze", state), layers.read("silver", state), tf.now_literal(now)))
+        if days := days_of(found):
+            others = layers.read("silver", state, days=days).join(found.select(*READING_KEY), READING_KEY, "left_anti").select(*SILVER_COLUMNS)
+            silver_load = layers.write("silver", others.unionByName(found))
+            gold_load = layers.write("gold", medallion.new_by_key(found, layers.read("gold", state, days=days)))
+            own = state["silver"]
+            own["gone"] = {x: sorted({*own["gone"].get(x, []), *(d.isoformat() for d in days)}) for x in own["loads"]}
+            own["loads"] = own["loads"] + [silver_load]
+            state["gold"]["loads"] = state["gold"]["loads"] + [gold_load]
+            layers.log.publish(number + 1, state)
+        return found
+
+
+__all__ = ["FEATURE_VIEW", "RefreshResult", "corrections", "ingest_to_gold", "medallion_refresh", "reload_corrections"]

@@ -12,7 +12,7 @@ Each function returns a DataFrame and leaves collecting it to the caller.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from vitalflow.functions import time as tf
 from vitalflow.operators import alerts, ingest, medallion, models, reports
 from vitalflow.plans import modeling, refresh, trends
 from vitalflow.sources import schemas
+from vitalflow.sources.layers import Layers
 from vitalflow.sources.tables import AppendTable, data_key, new_run_dir, read_named, stream_source, table_path, work_root
 from vitalflow.streaming import jobs
 
@@ -54,7 +55,7 @@ def envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_store(spark: SparkSession, data_dir: str) -> modeling.ModelStore:
-    return modeling.ModelStore(f"{work_root(spark)}/vitalflow/models/{data_key(data_dir)}")
+    return modeling.ModelStore(spark, f"{work_root(spark)}/vitalflow/models/{data_key(data_dir)}")
 
 
 def shared_table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -132,6 +133,28 @@ def end_to_end_alerting(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(jobs.E2E_OUTBOX).parquet(f"{run}/outbox")
 
 
+def alert_episodes(spark: SparkSession, data_dir: str, threshold: float = alerts.DEFAULT_THRESHOLD, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Each patient's successive alerts as episodes, so that a crisis is one entry."""
+    return alerts.alert_episodes(messages(spark, data_dir), threshold, gap)
+
+
+def alert_latency(spark: SparkSession, data_dir: str, threshold: float = alerts.DEFAULT_THRESHOLD, now: datetime | None = None) -> DataFrame:
+    """Time from publishing a reading to its notification in the outbox, per micro-batch of two chained streams."""
+    run = new_run_dir(spark, "alert_latency")
+    source = stream_source(spark, table_path(data_dir, "reading_messages"), schemas.READING_MESSAGES)
+    jobs.run_to_end(jobs.start_timed_alerts(source, f"{run}/alerts", f"{run}/checkpoints/alerts", threshold=threshold))
+    jobs.run_to_end(jobs.start_timed_notifications(spark, f"{run}/alerts", f"{run}/outbox", f"{run}/latency", f"{run}/checkpoints/outbox", now=now))
+    return jobs.read_batches(spark, f"{run}/latency", jobs.LATENCY)
+
+
+def patient_board_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Board of each patient's newest reading and rule score, kept while readings stream in."""
+    run = new_run_dir(spark, "patient_board_stream")
+    source = stream_source(spark, table_path(data_dir, "reading_messages"), schemas.READING_MESSAGES)
+    jobs.run_to_end(jobs.start_patient_board(source, f"{run}/board", f"{run}/checkpoints/board"))
+    return jobs.read_board(spark, f"{run}/board")
+
+
 # --- functions over payloads and messages ---------------------------------------
 
 def fn_json_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,24 +312,32 @@ def bronze_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- medallion --------------------------------------------------------------------
 
-def _refresh(spark: SparkSession, data_dir: str, dedup: bool, now: datetime | None) -> DataFrame:
-    run = new_run_dir(spark, "medallion_refresh")
-    silver_t = AppendTable(spark, schemas.SILVER, f"{run}/silver", table_path(data_dir, "silver_readings"))
-    gold_t = AppendTable(spark, schemas.GOLD, f"{run}/gold", table_path(data_dir, "gold_readings"))
-    result = refresh.medallion_refresh(spark, bronze(spark, data_dir), silver_t, gold_t,
-                                       load_id=uuid.uuid4().hex[:12], now=now, dedup=dedup)
-    return result.appended()
+def _layers(spark: SparkSession, data_dir: str, label: str) -> Layers:
+    """A fresh store on top of the given tables."""
+    return Layers(spark, new_run_dir(spark, label), data_dir)
 
 
 def medallion_refresh(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """One refresh: new bronze readings into silver, new valid silver rows into gold,
     feature view replaced; returns the appended rows."""
-    return _refresh(spark, data_dir, dedup=False, now=now)
+    return refresh.medallion_refresh(_layers(spark, data_dir, "medallion_refresh"), now).appended()
 
 
 def medallion_refresh_dedup(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The refresh with deduplication of candidate silver rows switched on."""
-    return _refresh(spark, data_dir, dedup=True, now=now)
+    return refresh.medallion_refresh(_layers(spark, data_dir, "medallion_refresh_dedup"), now, dedup=True).appended()
+
+
+def ingest_to_gold(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """Append the delivered messages to bronze, then load all that is new into silver and gold; returns the gold
+    rows appended, without their random ingestion ids."""
+    source = stream_source(spark, table_path(data_dir, "reading_messages"), schemas.READING_MESSAGES)
+    return refresh.ingest_to_gold(_layers(spark, data_dir, "ingest_to_gold"), source, now).gold_rows.drop("IngestionID")
+
+
+def reload_corrections(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """Replace readings that were first loaded in a bad version by a valid delivery; returns the corrections."""
+    return refresh.reload_corrections(_layers(spark, data_dir, "reload_corrections"), now)
 
 
 def silver_extract(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
@@ -423,7 +454,7 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_predict(spark: SparkSession, data_dir: str, target: str = "HeartRate") -> DataFrame:
     """Score every feature row with one saved regressor."""
     g = gold(spark, data_dir)
-    fitted = modeling.ensure_models(spark, g, model_store(spark, data_dir))
+    fitted = modeling.ensure_models(spark, g, model_store(spark, data_dir), [target])
     scored = models.predict(fitted[target], medallion.feature_projection(g), target)
     return scored.withColumnRenamed(f"predicted_{target}", "prediction")
 
@@ -496,6 +527,14 @@ def risk_forecast(spark: SparkSession, data_dir: str, h: int = 1) -> DataFrame:
                          "avg_risk", "forecast_risk")
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, h: int = 1, test_days: int = 7, run_id: str | None = None) -> DataFrame:
+    """Judge the risk forecast on the latest days as it would have run then; the figures are stored under a run id."""
+    run_id, table = run_id or new_run_id(), shared_table_dir(spark, data_dir, "forecast_backtest")
+    modeling.write_run_partition(modeling.forecast_backtest(gold(spark, data_dir), h, test_days).withColumn("run_id", F.lit(run_id)), table)
+    schema = spark.createDataFrame([], modeling.BACKTEST + ", run_id string").schema
+    return modeling.read_run(spark, table, schema, run_id).drop("run_id")
+
+
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean observed and mean predicted risk per medical condition."""
     report = prediction_report(spark, data_dir)
@@ -522,6 +561,16 @@ def risk_band_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.risk_band_trends(gold(spark, data_dir))
 
 
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily silver readings that lack a measure or lie outside its valid range."""
+    return reports.quality_report(silver(spark, data_dir))
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every bronze reading got on its way to gold."""
+    return reports.layer_reconciliation(bronze(spark, data_dir), silver(spark, data_dir), gold(spark, data_dir))
+
+
 def risk_levels_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk bands with an approximate distinct patient count."""
     return reports.risk_levels(gold(spark, data_dir), approximate=True)

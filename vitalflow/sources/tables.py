@@ -110,12 +110,18 @@ class AppendTable:
            .parquet(f"{self.own_dir}/{LOAD_ID}={load_id}"))
 
 
-def stream_source(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+#: Bytes of new files that a streaming query takes on at once, so that a backlog runs in several batches.
+BATCH_BYTES = 64 << 30
+
+
+def stream_source(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Read a Parquet table as a stream: a landing folder whose new files are
-    new input, or a single file (read as the only file of its folder)."""
+    new input, or a single file (read as the only file of its folder). A batch takes files up to a number, if given, or else up to a size."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     local = path.startswith("file:") or "://" not in path
     local_path = path[5:] if path.startswith("file:") else path
     if local and os.path.isfile(local_path):

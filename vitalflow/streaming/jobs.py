@@ -4,10 +4,12 @@
 * alert stream  - messages -> rule score -> alert topic (JSON text)
 * notifications - pushed alert envelopes -> outbox + rejects
 * end to end    - messages -> alert topic -> envelopes -> outbox
+* alert latency - the same, with the time from publishing to outbox per batch
+* patient board - messages -> each patient's newest reading
 * silver stream - bronze -> silver, each batch probing what silver holds
 
-All are stateless except the silver stream, whose state is the silver table
-itself. Every query has its own checkpoint. Sinks are either Spark's file
+All are stateless except the patient board, which Spark keeps in its state store, and the
+silver stream, whose state is the silver table itself. Every query has its own checkpoint. Sinks are either Spark's file
 sink (exactly once through its commit log) or ``foreachBatch`` writes that
 replace the partition of that query and batch, so a replayed micro-batch overwrites
 its earlier attempt instead of adding rows.
@@ -24,9 +26,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from vitalflow.functions import codec
+from vitalflow.functions import json as jf
+from vitalflow.functions import numbers as nf
 from vitalflow.functions import time as tf
 from vitalflow.operators import alerts, ingest, medallion
 from vitalflow.sources.schemas import ALERT, BRONZE, SILVER
@@ -202,25 +206,115 @@ E2E_OUTBOX = StructType([
 ])
 
 
-def topic_notifications(topic_texts: DataFrame) -> DataFrame:
+TIMED_OUTBOX = StructType([*E2E_OUTBOX.fields, StructField("publish_ts", TimestampType(), True), StructField("written_ts", TimestampType(), True)])
+
+
+def notifications_of(topic: DataFrame, *keep: str) -> DataFrame:
     """Published alert texts -> push envelopes -> decoded fields -> notification text."""
-    wrapped = alerts.wrap_in_envelopes(topic_texts)
-    texts = wrapped.select(codec.base64_utf8_text(F.col("message")["data"]).alias("_text"))
+    wrapped = alerts.wrap_in_envelopes(topic, keep=keep)
+    texts = wrapped.select(*keep, codec.base64_utf8_text(F.col("message")["data"]).alias("_text"))
     decoded = alerts.decode_alert_text(texts, "_text").filter(F.col("_text").isNotNull())
-    return decoded.select("Patient_ID", *alerts.notification_columns())
+    return decoded.select("Patient_ID", *alerts.notification_columns(), *keep)
 
 
 def start_topic_notifications(spark: SparkSession, topic_dir: str, outbox_dir: str, checkpoint: str,
                               trigger: Trigger = Trigger(), name: str | None = None) -> StreamingQuery:
     """Consume the alert topic as a stream and append notification rows to an outbox."""
     topic = spark.readStream.schema(StructType([StructField("value", StringType(), True)])).text(topic_dir)
-    writer = (topic_notifications(topic).writeStream.format("parquet")
+    writer = (notifications_of(topic).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if name:
         writer = writer.queryName(name)
     return trigger.apply(writer).start(outbox_dir)
 
 
+# --- alert latency ------------------------------------------------------------
+
+TIMED_TOPIC = StructType([StructField("value", StringType(), True), StructField("publish_ts", TimestampType(), True)])
+LATENCY = StructType([
+    StructField("batch_id", LongType(), True),
+    StructField("notifications", LongType(), True),
+    StructField("avg_latency_s", DoubleType(), True),
+    StructField("max_latency_s", DoubleType(), True),
+    StructField("late", LongType(), True),
+])
+#: Seconds from publishing to the outbox from which on a notification counts as late.
+LATE_SECONDS = 5
+
+
+def start_timed_alerts(messages: DataFrame, topic_dir: str, checkpoint: str, trigger: Trigger = Trigger(),
+                       threshold: float = alerts.DEFAULT_THRESHOLD) -> StreamingQuery:
+    """Publish alert texts, each with the time its reading was published, to a topic folder."""
+    scored = alerts.score_alerts(ingest.with_parsed_body(messages), F.current_timestamp(), threshold, keep=("publish_ts",))
+    records = alerts.alert_records(scored, keep=("publish_ts",))
+    timed = records.select(alerts.to_alert_json(records).alias("value"), "publish_ts")
+    return trigger.apply(timed.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")).start(topic_dir)
+
+
+def start_timed_notifications(spark: SparkSession, topic_dir: str, outbox_dir: str, latency_dir: str, checkpoint: str,
+                              trigger: Trigger = Trigger(), now: datetime | None = None) -> StreamingQuery:
+    """Write notifications of the timed alerts to an outbox, and one row of latency figures per batch.
+
+    Each notification is stored with the time it was written, and the figures come from the stored rows. A batch that is
+    repeated after a failure replaces both, so a restart neither loses nor repeats any."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        write_batch(notifications_of(df, "publish_ts").withColumn("written_ts", tf.now_literal(now)), outbox_dir, batch_id)
+        stored = df.sparkSession.read.schema(TIMED_OUTBOX).parquet(f"{outbox_dir}/batch={batch_name(df, batch_id)}")
+        latency = (F.unix_micros("written_ts") - F.unix_micros("publish_ts")) / 1_000_000
+        figures = stored.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), F.count(F.lit(1)).alias("notifications"), F.avg(latency).alias("avg_latency_s"),
+                             F.max(latency).alias("max_latency_s"), F.count_if(latency >= LATE_SECONDS).alias("late"))
+        write_batch(figures.filter("notifications > 0"), latency_dir, batch_id)
+
+    topic = spark.readStream.schema(TIMED_TOPIC).parquet(topic_dir)
+    return trigger.apply(topic.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)).start()
+
+
+# --- patient board ------------------------------------------------------------
+
+BOARD = StructType([
+    StructField("Patient_ID", StringType(), True),
+    StructField("EventTimestamp", TimestampType(), True),
+    StructField("HeartRate", DoubleType(), True),
+    StructField("BloodPressure", DoubleType(), True),
+    StructField("RiskScore", DoubleType(), True),
+])
+_NEWEST = StructType([StructField("Patient_ID", StringType(), True), StructField("newest", StructType([
+    BOARD["EventTimestamp"], StructField("publish_ts", TimestampType(), True), StructField("message_id", LongType(), True), *BOARD.fields[2:]]), True)])
+
+
+def newest_readings(messages: DataFrame) -> DataFrame:
+    """Each patient's newest reading: the latest event time, then the latest publish time, then the greatest message id.
+
+    A greatest value per patient, so readings may come late, repeated and in any order, and
+    each task sends on one row per patient only."""
+    msg = F.col(ingest.MSG)
+    given = ingest.admission_given(msg)
+    event = F.when(given, tf.parse_lenient_utc(jf.field_raw(msg, "DateOfAdmission"))).otherwise(F.col("publish_ts"))
+    measures = [nf.safe_double(jf.field_text(msg, name)).alias(name) for name in ("HeartRate", "BloodPressure")]
+    rows = ingest.accepted(ingest.with_parsed_body(messages)).select(
+        jf.field_text(msg, "Patient_ID", (jf.STRING, jf.NUMBER)).alias("Patient_ID"),
+        F.struct(event.alias("EventTimestamp"), "publish_ts", "message_id", *measures, alerts.rule_score(alerts.scoring_inputs(msg)).alias("RiskScore")).alias("reading"))
+    return rows.filter("Patient_ID is not null and reading.EventTimestamp is not null").groupBy("Patient_ID").agg(F.max("reading").alias("newest"))
+
+
+def start_patient_board(messages: DataFrame, board_dir: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Keep a board of newest readings while messages stream in.
+
+    Spark's state store holds one reading per patient, without a time limit for late ones. Each
+    batch stores the patients that changed; the checkpoint lets a restart go on with the same board."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, board_dir, batch_id)
+
+    writer = newest_readings(messages).writeStream.outputMode("update").foreachBatch(batch)
+    return trigger.apply(writer.option("checkpointLocation", checkpoint)).start()
+
+
+def read_board(spark: SparkSession, board_dir: str) -> DataFrame:
+    """The board as of the last batch: of each patient the newest stored reading."""
+    newest = read_batches(spark, board_dir, _NEWEST).groupBy("Patient_ID").agg(F.max("newest").alias("newest"))
+    return newest.select("Patient_ID", *[f"newest.{c}" for c in BOARD.fieldNames()[1:]])
+
+
 # --- silver stream ------------------------------------------------------------
 
 def start_silver_stream(bronze_stream: DataFrame, silver: AppendTable, checkpoint: str,
