@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from vitalflow import queries
 from vitalflow.functions import numbers
 from vitalflow.functions import time as times
 from vitalflow.operators import alerts, ingest, medallion, models
@@ -170,3 +171,42 @@ def test_a_new_checkpoint_adds_to_the_stored_rows(spark, tmp_path):
         stream = tables.stream_source(spark, source, schemas.READING_MESSAGES)
         jobs.run_to_end(jobs.start_bronze_ingest(stream, str(tmp_path / "bronze"), str(tmp_path / "rejects"), str(tmp_path / run)))
     assert jobs.read_batches(spark, str(tmp_path / "bronze"), schemas.BRONZE).count() == 6
+
+
+def test_numbers_keep_their_written_form(spark):
+    # Made-up readings for the test.
+    body = ('{"Patient_ID": 1.50, "HeartRate": 1E5, "BloodPressure": -0.0, "Temperature": 1e400, "Age": 12345678901234567890123, "MedicalCondition": "5 at 1.50, \\"2.0\\"", '
+            '"more": {"a": [1.50, "1.50", -1e-05, {"b": 2.0}], "c": "x\\ny"}, "_p": 1.0, "DateOfAdmission": "2026-03-02T10:00:00Z"}')
+    mark = '{"Patient_ID": "﷐﷐", "Age": 45, "more": ["\\uFDD0", 7]}'
+    row, marked = ingest.bronze_envelope(_messages(spark, [body, mark])).orderBy("Patient_ID").collect()
+    assert row.Patient_ID == "1.50" and marked.Patient_ID == "﷐﷐"
+    written = json.loads(row.payload, parse_float=lambda text: ("number", text))
+    want = json.loads(body, parse_float=lambda text: ("number", text)) | {"EventTimestamp": "2026-03-02T10:00:00Z"}
+    assert written == {k: v for k, v in want.items() if k != "_p"}
+    assert json.loads(marked.payload)["more"] == ["﷐", 7]
+    silver = medallion.json_values(spark.createDataFrame([row], schemas.BRONZE)).first()
+    assert (silver.Patient_ID, silver.HeartRate, silver.Age) == ("1.50", "1E5", "12345678901234567890123")
+    envelope = spark.createDataFrame([('{"Patient_ID": 7, "RiskScore": 8.0e-1}',)], "_text string")
+    assert alerts.decode_alert_text(envelope, "_text").first().RiskScore == "8.0e-1"
+
+
+def test_names_may_not_repeat_at_any_level(spark):
+    bodies = ['{"a": 1, "a": 2}', '{"b": {"a": 1, "a": 2}}', '{"b": [{"a": 1, "a": 2}]}', '{"a": 1, "b": {"a": 2}}']
+    got = {r.message_id: r.parsed for r in ingest.parse_messages(_messages(spark, bodies)).collect()}
+    assert got == {0: False, 1: False, 2: False, 3: True}
+
+
+def test_far_times_keep_their_day(spark):
+    texts = ["9999-12-31T23:59:59.999999Z", "2255-06-05T23:59:59.999999Z", "1969-12-31T23:59:59.999999Z", "0001-01-01T00:00:00.000000Z", "2026-03-02T00:00:00.000000Z"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("at", times.parse_strict_utc(F.col("t")))
+    for r in rows.select("t", times.format_utc(F.col("at")).alias("text"), times.utc_date(F.col("at")).cast("string").alias("day")).collect():
+        assert (r.text, r.day) == (r.t, r.t[:10])
+
+
+def test_silver_rows_as_json(spark, tmp_path):
+    # A made-up reading for the test.
+    row = ("p", None, 40, "Male", 1.5, float("nan"), None, 'a "b"', 0.25, None, NOW, "VALID", "i", NOW, NOW)
+    spark.createDataFrame([row], schemas.SILVER).write.parquet(str(tmp_path / "silver_readings.parquet"))
+    got = json.loads(queries.fn_to_json(spark, str(tmp_path)).first().json)
+    text = "2024-02-01T00:00:00.000000Z"
+    assert got == dict(zip(schemas.SILVER_COLUMNS, ("p", None, 40, "Male", 1.5, "NaN", None, 'a "b"', 0.25, None, text, "VALID", "i", text, text), strict=True))

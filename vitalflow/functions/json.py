@@ -4,12 +4,15 @@ A message body is accepted only when it is valid UTF-8 holding exactly one
 strict JSON object: double-quoted names and strings, no NaN, no comments, no
 trailing commas and nothing but white space after the closing brace.
 
+Names may not repeat within an object, at any level.
+
 Every object is parsed twice by the JVM JSON reader, once into a
 ``map<string,string>`` that keeps each top-level value's text (strings
 unescaped, numbers as written, nested values as JSON text, keys in body
 order) and once into a ``map<string,variant>`` that tells each value's JSON
-kind. Spark's reader stops after the first complete value, so a separate,
-linear check rejects anything after it.
+kind. The reader renders numbers anew (``1.50`` as ``1.5``), so for the first parse they are
+put in marked quotes, which are taken off again. Spark's reader stops after the first
+complete value, so a separate, linear check rejects anything after it.
 """
 
 from __future__ import annotations
@@ -35,6 +38,9 @@ SCALAR_KINDS = (STRING, NUMBER, BOOLEAN)
 # A JSON string literal, written without nested repetition so that long
 # strings do not recurse in the regex engine.
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Marks numbers; not a character, so texts shouldn't have it. In those that do, numbers are rendered anew.
+_MARK = "\uFDD0"
+_MARKED_TEXT = "\uFDD0|\\\\u[fF][dD][dD]0"
 _JSON_WS = "[ \\t\\r\\n]*"
 
 
@@ -80,6 +86,19 @@ def kind_of(value: Column) -> Column:
     )
 
 
+def numbers_quoted(text: Column) -> Column:
+    """JSON text with each number as a string between two marks."""
+    ends = F.regexp_replace(text, f"({_STRING_LITERAL})|(-?[0-9][0-9.eE+-]*+)", f"$1{_MARK}$2{_MARK}")
+    numbers = F.replace(ends, F.lit(2 * _MARK), F.lit(""))
+    return F.when(text.rlike(_MARKED_TEXT), text).otherwise(F.regexp_replace(numbers, f"{_MARK}([^{_MARK}]*+){_MARK}", f'"{_MARK}$1{_MARK}"'))
+
+
+def numbers_plain(value: Column, kind: Column) -> Column:
+    """Text of a value of ``numbers_quoted`` text, its numbers as they were."""
+    nested = F.regexp_replace(value, f'"{_MARK}([^"{_MARK}]*+){_MARK}"', "$1")
+    return F.when(kind == NUMBER, F.replace(value, F.lit(_MARK), F.lit(""))).when(kind.isin(OBJECT, ARRAY), nested).otherwise(value)
+
+
 def object_texts(text: Column) -> Column:
     """Top-level entries of a JSON object as ``map<key, value text>`` in body order."""
     return F.from_json(text, "map<string,string>", STRICT_JSON_OPTIONS)
@@ -110,15 +129,17 @@ def with_parsed_object(df: DataFrame, text: str, name: str) -> DataFrame:
     object, and then both maps are null. The text is parsed once per row.
     """
     parts = F.struct(
-        object_texts(F.col(text)).alias("texts"),
+        object_texts(numbers_quoted(F.col(text))).alias("texts"),
         object_kinds(F.col(text)).alias("kinds"),
         is_single_object(F.col(text)).alias("single"),
     )
     tmp = f"_{name}_parts"
     staged = with_column_once(df, tmp, parts)
     p = F.col(tmp)
-    ok = F.coalesce(p["texts"].isNotNull() & p["kinds"].isNotNull() & p["single"], F.lit(False))
-    parsed = F.struct(ok.alias("ok"), F.when(ok, p["texts"]).alias("texts"), F.when(ok, p["kinds"]).alias("kinds"))
+    unique = F.size(p["kinds"]) == F.size(F.array_distinct(F.map_keys(p["kinds"])))
+    ok = F.coalesce(p["texts"].isNotNull() & p["kinds"].isNotNull() & p["single"] & unique, F.lit(False))
+    texts = F.map_zip_with(p["texts"], p["kinds"], lambda _k, value, kind: numbers_plain(value, kind))
+    parsed = F.struct(ok.alias("ok"), F.when(ok, texts).alias("texts"), F.when(ok, p["kinds"]).alias("kinds"))
     return with_column_once(staged, name, parsed).drop(tmp)
 
 
@@ -173,10 +194,10 @@ def with_scalar_fields(df: DataFrame, text: str, names: list[str], name: str) ->
     in column ``text``, each the text of a string, number or boolean value and
     null for objects, arrays, JSON null or absent fields. Fields not named are
     skipped by the reader, and the text is parsed once per row."""
-    texts = F.from_json(F.col(text), ", ".join(f"`{n}` string" for n in names), STRICT_JSON_OPTIONS)
+    texts = F.from_json(numbers_quoted(F.col(text)), ", ".join(f"`{n}` string" for n in names), STRICT_JSON_OPTIONS)
     values = F.from_json(F.col(text), ", ".join(f"`{n}` variant" for n in names), STRICT_JSON_OPTIONS)
     tmp = f"_{name}_parts"
     staged = with_column_once(df, tmp, F.struct(texts.alias("t"), values.alias("v")))
     t, v = F.col(tmp)["t"], F.col(tmp)["v"]
-    fields = F.struct(*[F.when(kind_of(v[n]).isin(*SCALAR_KINDS), t[n]).alias(n) for n in names])
+    fields = F.struct(*[F.when(kind_of(v[n]).isin(*SCALAR_KINDS), numbers_plain(t[n], kind_of(v[n]))).alias(n) for n in names])
     return with_column_once(staged, name, fields).drop(tmp)

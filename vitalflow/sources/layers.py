@@ -54,7 +54,7 @@ class Layers:
         each, and the loads of the layer before that were ``seen``."""
         number, state = self.log.latest()
         given = [GIVEN] if self.data_dir else []
-        return number, state or {t: {"loads": given, "gone": {}, "seen": []} for t in TABLES}
+        return number, state or {t: {"loads": list(given), "gone": {}, "seen": []} for t in TABLES}
 
     def unseen(self, state: dict, source: str, target: str) -> list[str]:
         """Loads of ``source`` that ``target`` was not yet refreshed from."""
