@@ -131,6 +131,22 @@ def alert_episodes(messages: DataFrame, threshold: float = DEFAULT_THRESHOLD, ga
             .drop("episode"))
 
 
+def threshold_review(messages: DataFrame, thresholds: tuple[float, ...] = tuple(k / 10 for k in range(1, 11)), high: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """For each candidate threshold: messages that would alert, and how well that agrees with the risk they report.
+
+    A message is risky if its reported score is at least ``high``; those without a usable one are left out.
+    ``confirmed`` alerts are risky, ``missed`` risky messages raise no alert. All thresholds are counted in one pass."""
+    msg = F.col(MSG)
+    reported = nf.reported_number(jf.field_raw(msg, "RiskScore"), jf.field_kind(msg, "RiskScore"))
+    scored = accepted(with_parsed_body(messages)).select("message_id", rule_score(scoring_inputs(msg)).alias("score"), reported.alias("reported")).filter("reported is not null")
+    single = scored.groupBy("message_id").agg(F.max("score").alias("score"), (F.max("reported") >= F.lit(float(high))).alias("risky"))
+    counts = [F.struct(F.lit(float(t)).alias("threshold"), F.count_if(F.col("score") >= F.lit(float(t))).alias("alerts"),
+                       F.count_if(F.col("risky") & (F.col("score") >= F.lit(float(t)))).alias("confirmed"), F.count_if("risky").alias("risky")) for t in thresholds]
+    rows = single.agg(F.array(*counts).alias("rows")).select(F.explode("rows").alias("r")).select("r.*")
+    return rows.select("threshold", "alerts", "confirmed", (F.col("risky") - F.col("confirmed")).alias("missed"),
+                       F.try_divide("confirmed", "alerts").alias("precision"), F.try_divide("confirmed", "risky").alias("recall"))
+
+
 def alert_records(alerts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Alerts with a fresh random ``ingestion_id`` each (unrelated to bronze ids)."""
     return alerts.select(*keep, "Patient_ID", "RiskScore", "EventTimestamp",
@@ -176,13 +192,31 @@ def decode_alert_text(df: DataFrame, text: str) -> DataFrame:
     ).drop("_alert")
 
 
-def decode_envelopes(envelopes: DataFrame) -> DataFrame:
+def decode_envelopes(envelopes: DataFrame, keep: tuple[str | Column, ...] = ()) -> DataFrame:
     """One row per envelope: whether its data decodes (base64, then UTF-8), the
     four alert field texts when it holds a JSON object, else the text as ``raw``."""
     texts = envelopes.select(
-        "envelope_id", codec.base64_utf8_text(F.col("message")["data"]).alias("_text"))
+        "envelope_id", *keep, codec.base64_utf8_text(F.col("message")["data"]).alias("_text"))
     return (decode_alert_text(texts, "_text")
-            .select("envelope_id", F.col("_text").isNotNull().alias("decoded"), *ALERT_FIELDS, "raw"))
+            .select(*texts.columns[:-1], F.col("_text").isNotNull().alias("decoded"), *ALERT_FIELDS, "raw"))
+
+
+def delivery_report(envelopes: DataFrame, limit: timedelta = timedelta(seconds=5)) -> DataFrame:
+    """Per UTC day: delivered envelopes, how many were unreadable, how many brought a new alert or repeated one, and
+    the delay of new alerts since their event: those of ``limit`` or more, and the median.
+
+    Deliveries with one message id are one alert, which counts where it came first. Delays are never clamped."""
+    message = F.col("message")["message_id"].alias("message")
+    rows = decode_envelopes(envelopes, ("received_ts", message)).withColumn("alert", F.col("decoded") & F.col("raw").isNull())
+    daily = rows.groupBy(tf.utc_date(F.col("received_ts")).alias("day")).agg(F.count(F.lit(1)).alias("envelopes"), F.count_if("alert").alias("readable"))
+    own = F.when(F.col("message").isNull(), F.col("envelope_id")).alias("own")
+    firsts = rows.filter("alert").groupBy("message", own).agg(F.min(F.struct("received_ts", "envelope_id", "EventTimestamp")).alias("first")).select("first.*")
+    delay = (F.unix_micros("received_ts") - F.unix_micros(tf.parse_lenient_utc(F.col("EventTimestamp")))) / 1_000_000
+    new = firsts.withColumn("delay", delay).groupBy(tf.utc_date(F.col("received_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_if(F.col("delay") >= limit.total_seconds()).alias("late"), F.median("delay").alias("median_delay_s"))
+    alerts, late = (F.coalesce(c, F.lit(0).cast("bigint")) for c in ("alerts", "late"))
+    return daily.join(new, "day", "left").select("day", "envelopes", (F.col("envelopes") - F.col("readable")).alias("unreadable"), alerts.alias("alerts"),
+                                                 (F.col("readable") - alerts).alias("repeats"), late.alias("late"), "median_delay_s")
 
 
 def decoded_text(envelopes: DataFrame) -> DataFrame:

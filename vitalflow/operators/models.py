@@ -151,10 +151,10 @@ def error_metrics(scored: DataFrame, label: str, prediction: str, train_mean: fl
         F.when(sst > 0, F.lit(1.0) - F.col("sse") / sst).alias("r2"))
 
 
-def fit_with_holdout(marked: DataFrame, target: str, seed: int = DEFAULT_SEED) -> Fit:
+def fit_with_holdout(marked: DataFrame, target: str, seed: int = DEFAULT_SEED, max_iter: int = MAX_ITERATIONS) -> Fit:
     train = marked.filter(~F.col("is_eval") & F.col(target).isNotNull())
     stats = train.agg(F.avg(target).alias("m"), F.count(F.lit(1)).alias("n")).first()
-    model = fit_regressor(train, target, seed)
+    model = fit_regressor(train, target, seed, max_iter)
     return Fit(target, model, float(stats["m"]), int(stats["n"]))
 
 

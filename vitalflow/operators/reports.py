@@ -7,6 +7,8 @@ task and group before the shuffle.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,3 +147,26 @@ def risk_levels(gold: DataFrame, approximate: bool = False, rsd: float = 0.01) -
     return (banded.groupBy("MedicalCondition", "band")
             .agg(F.count(F.lit(1)).alias("readings"), patients.alias("patients"))
             .select("MedicalCondition", "band", "readings", "patients"))
+
+
+def pseudonym(text: Column, secret: str) -> Column:
+    """HMAC-SHA256 of a text. The key is part of the query's plan, so keep plans and event logs as safe as the secret."""
+    key = sha256(secret.encode()).digest().ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, text.cast("binary")), 256))), 256)
+
+
+def research_export(gold: DataFrame, secret: str, k: int = 5) -> DataFrame:
+    """Gold readings without identities: pseudonyms, seconds since the patient's first reading and ages by decade.
+
+    Rows whose gender and decade fewer than ``k`` patients share are left out; a condition that fewer than
+    ``k`` of the others have becomes ``other``. The same secret gives the same pseudonyms."""
+    starts = gold.groupBy("Patient_ID").agg(F.min("EventTimestamp").alias("start"))
+    rows = gold.withColumns({"age_from": F.least(F.expr("Age div 10 * 10"), F.lit(90)).cast("bigint"), "condition": F.lower("MedicalCondition")})
+    groups = rows.groupBy("Gender", "age_from").agg(F.count_distinct("Patient_ID").alias("patients")).filter(F.col("patients") >= k)
+    kept = rows.join(groups, ["Gender", "age_from"], "left_semi")
+    common = kept.groupBy("condition").agg(F.count_distinct("Patient_ID").alias("patients")).filter(F.col("patients") >= k)
+    elapsed = (F.unix_micros("EventTimestamp") - F.unix_micros("start")) / 1_000_000
+    return kept.join(common, "condition", "left").join(starts, "Patient_ID").select(
+        pseudonym(F.col("Patient_ID"), secret).alias("patient"), elapsed.alias("elapsed_s"), "age_from", "Gender",
+        F.when(F.col("patients").isNotNull(), F.col("condition")).otherwise("other").alias("condition"), "HeartRate", "BloodPressure", "Temperature", "RiskScore")

@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.operators import medallion, models
@@ -32,19 +32,33 @@ class ModelStore:
     def _versions(self, name: str) -> VersionLog:
         return VersionLog(self.spark, f"{self.root}/{name}/versions")
 
+    def keep(self, model: PipelineModel, name: str) -> str:
+        """Save a model as a new version, not yet in service; returns the version's name."""
+        version = uuid.uuid4().hex[:12]
+        model.save(f"{self.root}/{name}/{version}")
+        return version
+
+    def service(self, name: str) -> tuple[int, str | None]:
+        """The version in service, and how many there were."""
+        number, state = self._versions(name).latest()
+        return number, state.get("version")
+
+    def promote(self, name: str, version: str, after: int) -> None:
+        """Put a version into service; raises VersionTaken if another one came into service after number ``after``."""
+        self._versions(name).publish(after + 1, {"version": version})
+
     def save(self, model: PipelineModel, name: str) -> None:
-        """Save a model as the newest of its name; of two saved at once, the later one counts."""
-        path = f"{self.root}/{name}/{uuid.uuid4().hex[:12]}"
-        model.save(path)
-        versions = self._versions(name)
+        """Save a model and put it into service; of two saved at once, the later one counts."""
+        version = self.keep(model, name)
         while True:
             try:
-                return versions.publish(versions.latest()[0] + 1, {"path": path})
+                return self.promote(name, version, self.service(name)[0])
             except VersionTaken:
                 continue
 
-    def load(self, name: str) -> PipelineModel:
-        return PipelineModel.load(self._versions(name).latest()[1]["path"])
+    def load(self, name: str, version: str | None = None) -> PipelineModel:
+        """The model in service, or an earlier version."""
+        return PipelineModel.load(f"{self.root}/{name}/{version or self.service(name)[1]}")
 
     def has(self, name: str) -> bool:
         """Whether a model of this name was published."""
@@ -141,6 +155,39 @@ def forecast_backtest(gold: DataFrame, h: int = 1, test_days: int = 7, seed: int
     return reduce(DataFrame.unionByName, rows) if rows else gold.sparkSession.createDataFrame([], BACKTEST)
 
 
+PROMOTION = "model string, version string, n_train bigint, n_eval bigint, rmse_new double, rmse_current double, baseline_rmse double, published boolean"
+
+
+def model_promotion(gold: DataFrame, store: ModelStore, seed: int = models.DEFAULT_SEED, max_iter: int = models.MAX_ITERATIONS) -> DataFrame:
+    """Train each regressor anew as a further version, which enters service if it predicts no worse than the one there.
+
+    Both are judged by the same held-out rows. These are chosen by a hash of the reading's
+    identity, so no version has ever learned from them. One row per model."""
+    snapshot = feature_snapshot(gold, seed)
+
+    def trained(target: str) -> tuple:
+        name, label = models.MODEL_NAMES[target], F.col(target)
+        number, current = store.service(name)
+        fit = models.fit_with_holdout(snapshot, target, seed, max_iter)
+        version = store.keep(fit.model, name)
+
+        def error(guess: Column) -> Column:
+            return F.sqrt(F.avg((label - guess) * (label - guess)))
+
+        scored = models.predict(fit.model, snapshot.filter("is_eval"), target).withColumnRenamed(f"predicted_{target}", "guess")
+        if current:
+            scored = models.predict(store.load(name, current), scored, target)
+        now = scored.agg(F.count(F.lit(1)).alias("n"), error(F.col("guess")).alias("new"), error(F.lit(fit.train_mean)).alias("mean"),
+                         (error(F.col(f"predicted_{target}")) if current else F.lit(None).cast("double")).alias("current")).first()
+        better = now["current"] is None or now["new"] <= now["current"]
+        if better:
+            store.promote(name, version, number)
+        return name, version, fit.n_train, now["n"], now["new"], now["current"], now["mean"], better
+
+    with ThreadPoolExecutor(max_workers=len(models.MEASURES)) as pool:
+        return gold.sparkSession.createDataFrame(list(pool.map(trained, models.MEASURES)), PROMOTION)
+
+
 BACKTEST = "target_day date, n_train bigint, n_eval bigint, mae double, rmse double, baseline_rmse double"
 
 

@@ -11,6 +11,7 @@ Each function returns a DataFrame and leaves collecting it to the caller.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from datetime import datetime, timedelta, timezone
 
@@ -138,6 +139,16 @@ def alert_episodes(spark: SparkSession, data_dir: str, threshold: float = alerts
     return alerts.alert_episodes(messages(spark, data_dir), threshold, gap)
 
 
+def alert_threshold_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages would alert at each threshold, and how well that agrees with their reported risk."""
+    return alerts.threshold_review(messages(spark, data_dir))
+
+
+def alert_delivery_report(spark: SparkSession, data_dir: str, limit: timedelta = timedelta(seconds=5)) -> DataFrame:
+    """Daily figures of delivered alerts: new, repeated, unreadable, and how old the news was."""
+    return alerts.delivery_report(envelopes(spark, data_dir), limit)
+
+
 def alert_latency(spark: SparkSession, data_dir: str, threshold: float = alerts.DEFAULT_THRESHOLD, now: datetime | None = None) -> DataFrame:
     """Time from publishing a reading to its notification in the outbox, per micro-batch of two chained streams."""
     run = new_run_dir(spark, "alert_latency")
@@ -527,6 +538,11 @@ def risk_forecast(spark: SparkSession, data_dir: str, h: int = 1) -> DataFrame:
                          "avg_risk", "forecast_risk")
 
 
+def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the four regressors and put each into service only if it predicts no worse than the one there."""
+    return modeling.model_promotion(gold(spark, data_dir), model_store(spark, data_dir))
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str, h: int = 1, test_days: int = 7, run_id: str | None = None) -> DataFrame:
     """Judge the risk forecast on the latest days as it would have run then; the figures are stored under a run id."""
     run_id, table = run_id or new_run_id(), shared_table_dir(spark, data_dir, "forecast_backtest")
@@ -566,6 +582,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quality_report(silver(spark, data_dir))
 
 
+def research_export(spark: SparkSession, data_dir: str, k: int = 5, secret: str | None = None) -> DataFrame:
+    """Gold readings for research, without identities or small groups."""
+    return reports.research_export(gold(spark, data_dir), secret or secrets.token_hex(32), k)
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every bronze reading got on its way to gold."""
     return reports.layer_reconciliation(bronze(spark, data_dir), silver(spark, data_dir), gold(spark, data_dir))
