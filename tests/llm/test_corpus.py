@@ -236,3 +236,13 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir, docs):
         frame = stage(spark, frame, small_dir)
         assert frame.columns == docs.columns
     assert corpus_pipeline.STAGES[-1][1](spark, frame, small_dir).filter("length < 1").count() == 0
+
+
+@pytest.mark.parametrize("stage", [name for name, _ in corpus_pipeline.STAGES[:-1]])
+def test_pipeline_stages_carry_columns_of_any_name(spark, small_dir, docs, stage):
+    names = ["_sha", "_right_doc_id", "_words", "_copy", "_part", "_id", "a.b", "more"]
+    rows = docs.filter("doc_id != 3").select("*", *[F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in names])
+    got = dict(corpus_pipeline.STAGES)[stage](spark, rows, small_dir)
+    assert got.columns == rows.columns
+    for r in got.collect():
+        assert all(r[n] == (None if r.doc_id is None else f"{n}{r.doc_id}") for n in names)
