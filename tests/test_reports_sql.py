@@ -8,6 +8,7 @@ import pytest
 
 from vitalflow import queries as q
 from vitalflow.operators import medallion, models, reports
+from vitalflow.sources.layers import days_of
 
 TABLES = ["reading_messages", "bronze_readings", "silver_readings", "gold_readings", "alert_envelopes"]
 
@@ -79,7 +80,7 @@ def test_trend_refresh_equals_full_recompute(spark, small_dir):
     store = f"{new_run_dir(spark, 'trend-test')}/trends"
     trends.build_trends(gold.filter(F.col("ProcessingTS") < F.lit(since).cast("timestamp")), store)
     before = trends.read_trends(spark, store).collect()
-    touched = {r.day for r in trends.touched_days(gold, since).collect()}
+    touched = set(days_of(gold.filter(F.col("ProcessingTS") >= F.lit(since).cast("timestamp"))))
     returned = trends.refresh_trends(spark, gold, store, since)
     full = reports.patient_trends(gold)
     assert _rows(returned.collect()) == _rows(full.filter(F.col("day").isin(list(touched))).collect())

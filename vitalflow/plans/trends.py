@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.operators import reports
+from vitalflow.sources.layers import days_of
 from vitalflow.sources.tables import read_table
 
 
@@ -24,7 +25,7 @@ def trend_schema(spark: SparkSession):
 
 
 def write_trends(trends: DataFrame, store_dir: str, only_touched_days: bool) -> None:
-    writer = trends.write.partitionBy("day").mode("overwrite")
+    writer = trends.hint("rebalance", "day").write.partitionBy("day").mode("overwrite")
     if only_touched_days:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(store_dir)
@@ -39,15 +40,12 @@ def build_trends(gold: DataFrame, store_dir: str) -> None:
     write_trends(reports.patient_trends(gold), store_dir, only_touched_days=False)
 
 
-def touched_days(gold: DataFrame, since: datetime) -> DataFrame:
-    new_rows = gold.filter(F.col("ProcessingTS") >= F.lit(since).cast("timestamp"))
-    return reports.with_day(new_rows).select("day").distinct()
-
-
 def refresh_trends(spark: SparkSession, gold: DataFrame, store_dir: str, since: datetime) -> DataFrame:
     """Recompute and store the trends of the days touched by rows processed at
-    or after ``since``; returns the stored rows of those days."""
-    days = touched_days(gold, since)
-    affected = reports.with_day(gold).join(days, "day", "left_semi").drop("day")
-    write_trends(reports.patient_trends(affected), store_dir, only_touched_days=True)
-    return read_trends(spark, store_dir).join(days, "day", "left_semi").select(*reports.TREND_COLUMNS)
+    or after ``since``; returns the stored rows of those days.
+
+    The days are looked up once and then known by value, so only their partitions are written and read."""
+    days = days_of(gold.filter(F.col("ProcessingTS") >= F.lit(since).cast("timestamp")))
+    touched = F.col("day").isin(days) if days else F.lit(False)
+    write_trends(reports.patient_trends(reports.with_day(gold).filter(touched).drop("day")), store_dir, only_touched_days=True)
+    return read_trends(spark, store_dir).filter(touched)
