@@ -35,7 +35,9 @@ from vitalflow.llm.words import AT_ONCE, scramble, slices, text_bytes
 #: Bytes that must be the same, and bytes of an anchor.
 LEAST, GRAM = 200, 64
 #: Bytes of different stretches that one anchor may bring to a task, and that are sorted at once.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1_000_000
+#: Neighbouring stretches are put together within such parts of a text.
+PIECE = 100_000
 #: Places of an interval that are looked at one by one; larger ones are searched for each byte.
 FEW = 40
 _BYTE = scramble(np.arange(2000, 2256, dtype=np.uint64))
@@ -77,30 +79,38 @@ def stretches(data: np.ndarray, offsets: np.ndarray, least: int = LEAST, gram: i
     return {"at": at, "n": n, "off": anchor - at, "key": key[anchor].view(np.int64), "same": same.view(np.int64)}
 
 
+def _order(key: np.ndarray) -> np.ndarray:
+    """Stable order of numbers from 0 on. Sorting them with their places in the low bits is much faster than ``argsort``."""
+    bits = len(key).bit_length()
+    if len(key) and int(key.max()).bit_length() + bits > 63:
+        return np.argsort(key, kind="stable")
+    return np.sort(key << bits | np.arange(len(key))) & ((1 << bits) - 1)
+
+
 def _sorted_places(data: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
     """All places, ordered by the next ``depth`` bytes or more; the end of each text is a
     symbol of its own. ``data`` has one place for each of these ends."""
     n = len(data)
     symbol = data.astype(np.int64) + 1
     symbol[ends] = 0
-    text = np.repeat(np.arange(len(ends)), np.diff(np.append(-1, ends)))
-    left = ends[text] - np.arange(n)
-    key = np.zeros(n, np.int64)
-    for k in range(4):
+    left = np.repeat(ends, np.diff(np.append(-1, ends))) - np.arange(n)
+    key = symbol
+    for k in range(1, 4):
         key = key << 9 | np.where(left >= k, _ahead(symbol, k), 0)
-    key = key << 26 | np.where(left < 4, text, 0)
-    order, size = np.argsort(key, kind="stable"), 4
-    open_, key, rank = np.arange(n), key[order], np.zeros(n, np.int64)
-    while True:  # ``open_``: where in the order places follow that can't be told apart yet
-        new = np.append(True, key[1:] != key[:-1])[: len(key)]
+    order, size = _order(key), 4
+    # ``open_``: where in the order places follow that can't be told apart yet. Those with an end among their bytes can.
+    open_, key, rank, whole = np.arange(n), key[order], np.zeros(n, np.int64), left[order] < 4
+    while True:
+        new = np.append(True, (key[1:] != key[:-1]) | whole[1:])[: len(key)]
         rank[order[open_]] = open_[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
         open_ = open_[~(new & np.append(new[1:], True)[: len(new)])]
         if size >= depth or not len(open_):
             return order
         own = order[open_]
         key = rank[own] * n + rank[own + size]
-        turn = np.argsort(key, kind="stable")
+        turn = _order(key)
         order[open_], key, size = own[turn], key[turn], 2 * size
+        whole = np.zeros(len(key), bool)
 
 
 def repeated(texts: list[bytes], copies: np.ndarray, least: int = LEAST) -> list[np.ndarray]:
@@ -112,16 +122,17 @@ def repeated(texts: list[bytes], copies: np.ndarray, least: int = LEAST) -> list
     is_end[ends] = True
     before = order - 1  # the transform has what comes before each place: nothing at the start of a text
     transform = np.where((before < 0) | is_end[before], -1, data[before].astype(np.int16))
-    by_byte = np.argsort(transform, kind="stable").astype(np.int32)
-    byte, begin = np.unique(transform[by_byte], return_index=True)
-    # Where each byte stands in the transform, and where places that start with it begin in the order: ends come first.
-    steps = [(first, by_byte[first:last]) for b, first, last in zip(byte, begin, [*begin[1:], len(by_byte)], strict=True) if b >= 0]
-    longer, earlier = np.full(len(data), len(data), np.int32), np.full(len(data), -1, np.int32)
-    for first, at in steps:
-        longer[at] = np.arange(first, first + len(at))  # the place one byte further to the left
-        earlier[at[1:]] = at[:-1]  # the same byte before
+    # Places by what comes before them: they stand where the places one byte further to the left are in the order; ends come first.
+    by_byte = np.argsort(transform, kind="stable")
+    first = np.append(0, np.flatnonzero(np.diff(transform[by_byte])) + 1)[1:]
+    number = np.repeat(np.arange(len(first) + 1), np.diff(np.concatenate([[0], first, [len(data)]]))) * len(data) + by_byte
+    longer, earlier = np.empty(len(data), np.int32), np.full(len(data), -1, np.int32)
+    longer[by_byte] = np.where(transform[by_byte] < 0, len(data), np.arange(len(data)))
+    earlier[by_byte[1:]] = by_byte[:-1]  # the same byte before
+    earlier[by_byte[first]] = -1
+    each = np.arange(1, len(first) + 1)[:, None] * len(data)
     border = np.zeros(len(data) + 1, bool)
-    border[[*range(len(texts)), *(first for first, _ in steps), len(data)]] = True
+    border[[*range(len(texts)), *first, len(data)]] = True
     new = np.flatnonzero(border[:-1])
     for _ in range(least - 1):
         found, left, at = [], new, new
@@ -129,7 +140,7 @@ def repeated(texts: list[bytes], copies: np.ndarray, least: int = LEAST) -> list
             found.append(longer[at[earlier[at] < left]])
             going = ~border[at + 1]
             left, at = left[going], at[going] + 1
-        found += [np.searchsorted(own, left) + first for first, own in steps if len(left)]
+        found.append(np.searchsorted(number, (each + left).ravel()))
         new = np.concatenate(found)
         new = np.sort(new[~border[new]])
         new = new[np.diff(new, prepend=-1) > 0]
@@ -148,6 +159,7 @@ def repeated(texts: list[bytes], copies: np.ndarray, least: int = LEAST) -> list
 #: What tells the forms of a stretch apart. Its anchor lies ``lo`` to ``hi`` bytes into its strings.
 _FORM = ["key", "same", "n", "off", "lo", "hi"]
 _FORM_TYPES = "key long, same long, n int, off int, lo int, hi int"
+_FORM_FIELDS = _FORM_TYPES.replace(", ", ",").replace(" ", ": ").replace(",", ", ")
 
 
 def _anchored(docs: DataFrame, least: int) -> DataFrame:
@@ -177,20 +189,28 @@ def _met(found: DataFrame) -> DataFrame:
 
 
 def _with_bytes(docs: DataFrame, forms: DataFrame, least: int) -> DataFrame:
-    """Each form with its bytes, from one of the texts that have it."""
-    own = forms.groupBy("one.doc_id", "one.print").agg(F.collect_list(F.struct(*_FORM, "copies", "large", "one.at")).alias("forms"))
+    """Bytes of all forms, each from one of the texts that have it: key, copies, large, bytes and the ``forms`` in them.
+
+    Where anchors have one form only, neighbouring ones overlap for nothing and are taken as one piece of text."""
+    own = forms.groupBy("one.doc_id", "one.print").agg(F.array_sort(F.collect_list(F.struct("one.at", *_FORM, "copies", "large", "alone"))).alias("forms"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                data, forms = text_bytes(batch.column(0).slice(k, 1))[0], pa.RecordBatch.from_struct_array(batch.column(1).slice(k, 1).flatten())
-                at, n = forms.column("at").to_pylist(), forms.column("n").to_pylist()
-                yield pa.RecordBatch.from_arrays([*forms.columns[:-1], pa.array([data[a : a + m - 1 + least].tobytes() for a, m in zip(at, n, strict=True)], pa.binary())], names=[*_FORM, "copies", "large", "bytes"])
+                data, forms = text_bytes(batch.column(0).slice(k, 1))[0], batch.column(1).slice(k, 1).flatten()
+                at, n, alone = (forms.field(c).to_numpy(zero_copy_only=False) for c in ("at", "n", "alone"))
+                joins = np.append(False, alone[1:] & alone[:-1] & (at[1:] == at[:-1] + n[:-1]) & (at[1:] // PIECE == at[:-1] // PIECE))
+                first = np.flatnonzero(~joins)
+                start = np.repeat(at[first], np.diff(np.append(first, len(at))))
+                texts = [data[a:b].tobytes() for a, b in zip(at[first].tolist(), (at + n - 1 + least)[np.append(first[1:], len(at)) - 1].tolist(), strict=True)]
+                members = pa.StructArray.from_arrays([*(forms.field(c) for c in _FORM), pa.array(at - start, pa.int32())], names=[*_FORM, "start"])
+                lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(at)), pa.int32()), members)
+                yield pa.RecordBatch.from_arrays([*(forms.field(c).take(pa.array(first)) for c in ("key", "copies", "large")), lists, pa.array(texts, pa.binary())], names=["key", "copies", "large", "forms", "bytes"])
 
-    return joined(docs, own, ["doc_id", "print"]).select("text", "forms").mapInArrow(run, f"{_FORM_TYPES}, copies int, large boolean, bytes binary")
+    return joined(docs, own, ["doc_id", "print"]).select("text", "forms").mapInArrow(run, f"key long, copies int, large boolean, forms array<struct<{_FORM_FIELDS}, start: int>>, bytes binary")
 
 
-def _searched(forms: DataFrame, least: int) -> DataFrame:
+def _searched(pieces: DataFrame, least: int) -> DataFrame:
     """The parts of each form that repeat, as ``spans`` of bytes from its start. Forms with one anchor are searched together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,19 +218,21 @@ def _searched(forms: DataFrame, least: int) -> DataFrame:
 
         def results() -> pa.RecordBatch:
             rows = pa.Table.from_batches(held).combine_chunks()
-            spans = []
-            for at in repeated(rows["bytes"].to_pylist(), rows["copies"].to_numpy(), least):
+            places = repeated(rows["bytes"].to_pylist(), rows["copies"].to_numpy(), least)
+            members = rows["forms"].combine_chunks()
+            forms, spans = members.flatten(), []
+            for piece, start, n in zip(pc.list_parent_indices(members).to_pylist(), forms.field("start").to_pylist(), forms.field("n").to_pylist(), strict=True):
+                low, high = np.searchsorted(places[piece], (start, start + n))
+                at = places[piece][low:high] - start
                 gap = np.flatnonzero(np.diff(at) > least)
                 spans.append([{"start": a, "end": b + least} for a, b in zip(at[np.append(0, gap + 1)].tolist(), at[np.append(gap, -1)].tolist(), strict=True)] if len(at) else [])
-            columns = [rows[k].combine_chunks() for k in _FORM]
-            return pa.RecordBatch.from_arrays([*columns, pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))], names=[*_FORM, "spans"])
+            return pa.RecordBatch.from_arrays([*(forms.field(c) for c in _FORM), pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))], names=[*_FORM, "spans"])
 
         size, last = 0, None
         for batch in batches:
             keys, length = batch.column(0).to_numpy(), pc.binary_length(batch.column(batch.num_columns - 1)).to_numpy()
-            ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys))
             begin = 0
-            for end in ends.tolist():
+            for end in np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)).tolist():
                 if size > GROUP_BYTES and keys[begin] != last:
                     yield results()
                     held, size = [], 0
@@ -219,7 +241,7 @@ def _searched(forms: DataFrame, least: int) -> DataFrame:
         if held:
             yield results()
 
-    return forms.repartition("key").sortWithinPartitions("key").mapInArrow(run, f"{_FORM_TYPES}, spans array<struct<start: int, end: int>>")
+    return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(run, f"{_FORM_TYPES}, spans array<struct<start: int, end: int>>")
 
 
 def _split(forms: DataFrame, least: int) -> DataFrame:
@@ -241,7 +263,7 @@ def _split(forms: DataFrame, least: int) -> DataFrame:
 
     number = {"key": pa.int64(), "same": pa.int64(), "n": pa.int32(), "off": pa.int32(), "lo": pa.int32(), "hi": pa.int32()}
     schema = pa.schema(number | {"part": pa.struct(number | {"shift": pa.int32()})})
-    return forms.mapInArrow(run, f"{_FORM_TYPES}, part struct<{_FORM_TYPES.replace(' ', ':').replace(',:', ', ')}, shift: int>")
+    return forms.mapInArrow(run, f"{_FORM_TYPES}, part struct<{_FORM_FIELDS}, shift: int>")
 
 
 def repeated_spans(docs: DataFrame, least: int = LEAST, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -249,13 +271,14 @@ def repeated_spans(docs: DataFrame, least: int = LEAST, group_bytes: int = GROUP
     found, spans = _met(stored(_anchored(docs, least), "stretches")), []
     while True:
         forms = stored(found.groupBy(*_FORM).agg(F.count("*").cast("int").alias("copies"), F.min(F.struct("doc_id", "print", "at")).alias("one")), "stretch-forms")
-        large = forms.groupBy("key").agg((F.sum(F.col("n") + least) > group_bytes).alias("large")).filter("large")
-        forms = stored(_with_bytes(docs, forms.join(large, "key", "left").withColumn("large", F.coalesce("large", F.lit(False))), least), "stretch-bytes")
+        large = F.sum(F.col("n") + least) > group_bytes
+        anchors = forms.groupBy("key").agg(large.alias("large"), (~large & (F.count("*") == 1)).alias("alone"))
+        forms = stored(_with_bytes(docs, forms.join(anchors, "key"), least), "stretch-bytes")
         hits = stored(_searched(forms.filter("not large"), least).filter("size(spans) > 0"), "repeats")
         spans.append(found.join(hits, _FORM).select("doc_id", "print", "at", F.explode("spans").alias("span")).select("doc_id", "print", (F.col("at") + F.col("span.start")).alias("start"), (F.col("at") + F.col("span.end")).alias("end")))
         if forms.filter("large").isEmpty():
             return reduce(DataFrame.union, spans)
-        parts = stored(_split(forms.filter("large"), least), "stretch-halves")
+        parts = stored(_split(forms.filter("large").select("forms", "bytes").selectExpr("inline(forms)", "bytes"), least), "stretch-halves")
         found = _met(stored(found.join(parts, _FORM).select("doc_id", "print", "part.*", "at").withColumn("at", F.col("at") + F.col("shift")).drop("shift"), "half-stretches"))
 
 
