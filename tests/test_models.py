@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from vitalflow import queries as q
@@ -28,7 +27,7 @@ def test_each_regressor_beats_the_mean(spark, mid_dir):
 def test_saved_models_predict_like_fitted_ones(spark, mid_dir):
     store = q.model_store(spark, mid_dir)
     report = q.prediction_report(spark, mid_dir)
-    reloaded = PipelineModel.load(store.path("model_heart_rate"))
+    reloaded = store.load("model_heart_rate")
     scored = models.predict(reloaded, medallion.feature_projection(q.gold(spark, mid_dir)), "HeartRate")
     a = sorted(r.predicted_HeartRate for r in report.collect())
     b = sorted(r.predicted_HeartRate for r in scored.collect())
