@@ -111,6 +111,15 @@ def test_silver_stream_blocks_later_copies(spark, small_dir, tmp_path):
     assert appended.count() <= incremental.count()
 
 
+def test_silver_refresh_takes_a_backlog_at_once(spark, small_dir, tmp_path):
+    bronze = read_named(spark, small_dir, "bronze_readings", schemas.BRONZE)
+    bronze.repartition(6).write.parquet(table_path(str(tmp_path), "bronze_readings"))
+    read_named(spark, small_dir, "silver_readings", schemas.SILVER).write.parquet(table_path(str(tmp_path), "silver_readings"))
+    got = q.silver_stream_refresh(spark, str(tmp_path))
+    assert len({f.split("load_id=")[1].split("/")[0] for f in got.inputFiles()}) == 1
+    assert got.count() == q.silver_incremental(spark, small_dir).count()
+
+
 def test_fanout_reads_everything_twice(spark, small_dir):
     out = {r.consumer: r for r in q.stream_fanout(spark, small_dir).collect()}
     n = duckdb.connect().execute(f"select count(*) from '{small_dir}/reading_messages.parquet'").fetchall()[0][0]

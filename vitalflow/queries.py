@@ -410,10 +410,12 @@ def dedup_readings(spark: SparkSession, data_dir: str, now: datetime | None = No
 
 
 def silver_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh silver from bronze read as a stream; returns the rows appended."""
+    """Refresh silver from bronze read as a stream; returns the rows appended.
+
+    Each batch reads silver's keys anew, so a backlog is taken in batches of a size, not file by file."""
     run = new_run_dir(spark, "silver_stream_refresh")
     silver_t = AppendTable(spark, schemas.SILVER, f"{run}/silver", table_path(data_dir, "silver_readings"))
-    source = stream_source(spark, table_path(data_dir, "bronze_readings"), schemas.BRONZE, max_files_per_trigger=1)
+    source = stream_source(spark, table_path(data_dir, "bronze_readings"), schemas.BRONZE)
     jobs.run_to_end(jobs.start_silver_stream(source, silver_t, f"{run}/checkpoints/silver"))
     return silver_t.loads()
 
