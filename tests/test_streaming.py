@@ -89,6 +89,21 @@ def test_end_to_end_one_notification_per_alert(spark, small_dir):
     assert "\n\nIngestion ID: " in row.body
 
 
+def test_bronze_stream_deals_a_large_file_to_many_tasks(spark, small_dir, tmp_path):
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    source = stream_source(spark, table_path(small_dir, "reading_messages"), schemas.READING_MESSAGES)
+    try:
+        for name in sizes:
+            spark.conf.set(name, "4k")
+        jobs.run_to_end(jobs.start_bronze_ingest(source, str(tmp_path / "bronze"), str(tmp_path / "rejects"), str(tmp_path / "check")))
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+    bronze = jobs.read_batches(spark, str(tmp_path / "bronze"), schemas.BRONZE)
+    parts = [r["count"] for r in bronze.groupBy(F.input_file_name()).count().collect()]
+    assert len(parts) > 3 and max(parts) < sum(parts) / 2
+
+
 def test_silver_stream_blocks_later_copies(spark, small_dir, tmp_path):
     landing = str(tmp_path)
     os.makedirs(f"{landing}/in")

@@ -142,17 +142,13 @@ def bronze_envelope(messages: DataFrame, now: datetime | None = None) -> DataFra
             .select(*bronze_columns(F.col(MSG), now_col)))
 
 
-def split_ingest(messages: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
-    """Bronze rows and rejects of one batch of messages; both come from one
-    parse of the batch when the caller persists ``messages``."""
-    reasoned = with_reject_reason(messages)
-    bronze = reasoned.filter(F.col("reason").isNull()).select(*bronze_columns(F.col(MSG), now))
-    rejects = reasoned.filter(F.col("reason").isNotNull()).select("message_id", "publish_ts", "reason")
-    return bronze, rejects
+def landed(messages: DataFrame, now: Column) -> DataFrame:
+    """Every message once, with the columns of the rejects (``reason`` is null for accepted ones) and of bronze."""
+    return with_reject_reason(messages).select("message_id", "publish_ts", "reason", *bronze_columns(F.col(MSG), now))
 
 
 __all__ = [
     "with_parsed_body", "accepted", "parse_messages", "drop_unparseable", "event_time_fallback",
-    "ingestion_metadata", "drop_private_keys", "bronze_rejects", "bronze_envelope", "split_ingest",
+    "ingestion_metadata", "drop_private_keys", "bronze_rejects", "bronze_envelope", "landed",
     "BRONZE_COLUMNS",
 ]

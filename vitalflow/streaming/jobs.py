@@ -18,6 +18,8 @@ its earlier attempt instead of adding rows.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from threading import Event
@@ -71,6 +73,26 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_name(df, batch_id)}")
 
 
+def held(rows: DataFrame) -> DataFrame:
+    """Keep rows of a micro-batch in memory for several writes. Rows that are spread by a
+    ``rebalance`` hint stay in parts of the session's advisory size, neither tiny nor growing with the batch."""
+    rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+    return rows.persist()
+
+
+@contextmanager
+def landing(batch: DataFrame, now: datetime | None = None) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Bronze rows and rejects of a micro-batch of messages, from one parse.
+
+    Messages are spread over the tasks first, as a file may hold any number of them, and
+    only the columns that are written are kept meanwhile."""
+    rows = held(ingest.landed(batch.hint("rebalance"), tf.now_literal(now)))
+    try:
+        yield rows.filter("reason is null").select(*BRONZE.fieldNames()), rows.filter("reason is not null").select(*REJECTS.fieldNames())
+    finally:
+        rows.unpersist()
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
     return read_table(spark, table_dir, _with_batch_id(schema)).select(*schema.fieldNames())
 
@@ -121,15 +143,9 @@ def start_bronze_ingest(messages: DataFrame, bronze_dir: str, rejects_dir: str,
     The arrival clock is read once per micro-batch (or fixed by ``now``); the
     batch is parsed once and both outputs are written from that parse."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        arrival = tf.now_literal(now)
-        reasoned = ingest.with_reject_reason(df).persist()
-        try:
-            good = reasoned.filter(F.col("reason").isNull()).select(*ingest.bronze_columns(F.col(ingest.MSG), arrival))
-            bad = reasoned.filter(F.col("reason").isNotNull()).select("message_id", "publish_ts", "reason")
+        with landing(df, now) as (good, bad):
             write_batch(good, bronze_dir, batch_id)
             write_batch(bad, rejects_dir, batch_id)
-        finally:
-            reasoned.unpersist()
 
     writer = messages.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     if name:
@@ -180,7 +196,7 @@ def start_notifications(envelopes: DataFrame, outbox_dir: str, rejects_dir: str,
                         trigger: Trigger = Trigger(), name: str | None = None) -> StreamingQuery:
     """Render decodable alert envelopes into the outbox; undecodable ones go to rejects."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        decoded = alerts.decode_envelopes(df).persist()
+        decoded = held(alerts.decode_envelopes(df.hint("rebalance")))
         try:
             write_batch(alerts.render_notifications(decoded), outbox_dir, batch_id)
             write_batch(decoded.filter(~F.col("decoded")).select("envelope_id"), rejects_dir, batch_id)
