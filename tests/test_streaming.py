@@ -104,6 +104,28 @@ def test_bronze_stream_deals_a_large_file_to_many_tasks(spark, small_dir, tmp_pa
     assert len(parts) > 3 and max(parts) < sum(parts) / 2
 
 
+@pytest.mark.parametrize("name", ["ingest_to_gold"])
+def test_ingest_keeps_a_large_file_in_many_parts(spark, small_dir, monkeypatch, name):
+    parts, held = [], jobs.held
+
+    def counted(rows):
+        kept = held(rows)
+        kept.count()
+        parts.append(kept.rdd.getNumPartitions())
+        return kept
+
+    monkeypatch.setattr(jobs, "held", counted)
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    try:
+        for size in sizes:
+            spark.conf.set(size, "4k")
+        getattr(q, name)(spark, small_dir)
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    assert len(parts) == 1 and parts[0] > 3
+
+
 def test_silver_stream_blocks_later_copies(spark, small_dir, tmp_path):
     landing = str(tmp_path)
     os.makedirs(f"{landing}/in")

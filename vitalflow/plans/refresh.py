@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow.functions import time as tf
-from vitalflow.operators import ingest, medallion
+from vitalflow.operators import medallion
 from vitalflow.sources.layers import Layers, days_of
 from vitalflow.sources.schemas import READING_KEY, SILVER_COLUMNS
 from vitalflow.streaming import jobs
@@ -75,17 +75,14 @@ def ingest_to_gold(layers: Layers, messages: DataFrame, now: datetime | None = N
     The stream's checkpoint is kept with the tables, so each message is read once over all runs.
     A batch that is repeated after a failure writes its load anew instead of a second one."""
     def append(batch: DataFrame, batch_id: int) -> None:
-        load, arrival = jobs.batch_name(batch, batch_id), tf.now_literal(now)
-        reasoned = ingest.with_reject_reason(batch).persist()
-        try:
-            jobs.write_batch(reasoned.filter("reason is not null").select("message_id", "publish_ts", "reason"), f"{layers.root}/rejects", batch_id)
+        load = jobs.batch_name(batch, batch_id)
+        with jobs.landing(batch, now) as (good, bad):
+            jobs.write_batch(bad, f"{layers.root}/rejects", batch_id)
             number, state = layers.latest()
             if load not in state["bronze"]["loads"]:
-                layers.write("bronze", reasoned.filter("reason is null").select(*ingest.bronze_columns(F.col(ingest.MSG), arrival)), load)
+                layers.write("bronze", good, load)
                 state["bronze"]["loads"] = state["bronze"]["loads"] + [load]
                 layers.log.publish(number + 1, state)
-        finally:
-            reasoned.unpersist()
 
     with layers.writer():
         jobs.run_to_end(messages.writeStream.foreachBatch(append).option("checkpointLocation", f"{layers.root}/checkpoints/messages").trigger(availableNow=True).start())
