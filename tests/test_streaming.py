@@ -104,7 +104,7 @@ def test_bronze_stream_deals_a_large_file_to_many_tasks(spark, small_dir, tmp_pa
     assert len(parts) > 3 and max(parts) < sum(parts) / 2
 
 
-@pytest.mark.parametrize("name", ["ingest_to_gold"])
+@pytest.mark.parametrize("name", ["ingest_to_gold", "stream_fanout"])
 def test_ingest_keeps_a_large_file_in_many_parts(spark, small_dir, monkeypatch, name):
     parts, held = [], jobs.held
 
