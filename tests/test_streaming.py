@@ -126,6 +126,16 @@ def test_ingest_keeps_a_large_file_in_many_parts(spark, small_dir, monkeypatch,
     assert len(parts) == 1 and parts[0] > 3
 
 
+def test_single_file_streams_from_any_store(spark, small_dir):
+    mount = "fs.viewfs.mounttable.store.link./in"
+    spark.conf.set(mount, f"file://{small_dir}")
+    try:
+        got = q.bronze_ingest_stream(spark, "viewfs://store/in")
+        assert got.count() == q.bronze_envelope(spark, small_dir).count()
+    finally:
+        spark.conf.unset(mount)
+
+
 def test_silver_stream_blocks_later_copies(spark, small_dir, tmp_path):
     landing = str(tmp_path)
     os.makedirs(f"{landing}/in")

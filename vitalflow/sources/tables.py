@@ -9,10 +9,10 @@ driver see the same files.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from hashlib import sha1
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -122,9 +122,8 @@ def stream_source(spark: SparkSession, path: str, schema: StructType, max_files_
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
-    local = path.startswith("file:") or "://" not in path
-    local_path = path[5:] if path.startswith("file:") else path
-    if local and os.path.isfile(local_path):
-        folder, name = os.path.split(local_path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    files = [unquote(f) for f in spark.read.schema(schema).parquet(path).inputFiles()]
+    if len(files) == 1 and files[0].endswith(f"/{name}") and not files[0].endswith(f"/{name}/{name}"):
+        return reader.option("pathGlobFilter", name).parquet(folder or ".")
     return reader.parquet(path)
