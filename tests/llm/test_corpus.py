@@ -9,11 +9,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from vitalflow.llm import exact_dedup, fingerprints, jaccard, language, mixing, packing, passages, quality, suffix_tree, token_files
+from vitalflow.llm.words import words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -213,6 +215,46 @@ def test_text_scores(docs, rows, empty):
     assert suffix_tree.score(empty, F.lit(False)).count() == 0
 
 
+def test_contexts_of_whole_words(spark):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choice(["red box opens", "blue box closes", "old door", "door"]) for _ in range(40)) for _ in range(60)]
+    follows = {}
+    for text in texts:
+        w = text.split()
+        for i in range(len(w)):
+            for k in range(1, min(i, 3) + 1):
+                follows.setdefault(tuple(w[i - k : i]), Counter())[w[i]] += 1
+    count = Counter(w for t in texts for w in t.split())
+    plain = {w: n / (sum(count.values()) + 5) for w, n in count.items()}
+
+    def chance(context, word):
+        if not context:
+            return plain[word]
+        total, kept = sum(follows[context].values()), {w: n for w, n in follows[context].items() if n >= 10}
+        rest = (total - sum(kept.values()) + 0.75 * len(kept)) / total
+        shares = {w: (n - 0.75) / total + rest * chance(context[1:], w) for w, n in kept.items()}
+        gain = sum(p * np.log(p / chance(context[1:], w)) for w, p in shares.items()) + max(0, 1 - sum(shares.values())) * np.log(rest)
+        if not kept or gain < 0.01:
+            return chance(context[1:], word)
+        return shares.get(word, rest * chance(context[1:], word))
+
+    names = sorted(plain)
+    hashes = words(pa.array(names)).hash.view(np.int64).tolist()
+    rated = spark.createDataFrame([(h, float(np.log10(plain[w])), count[w]) for h, w in zip(hashes, names)], "word long, value double, learned long")
+    tree = {r.key: r.value for r in suffix_tree.fit(spark.createDataFrame([(t,) for t in texts], "text string"), rated, depth=3, least=10).collect()}
+    for context in follows:
+        for word in names:
+            w = words(pa.array([" ".join([*context, word])]))
+            keys = [int(k.view(np.int64)) for _, c in suffix_tree._before(w, len(context)) for k in (c[-1], c[-1] ^ w.hash[-1])]
+            assert np.log10(plain[word]) + sum(tree.get(k, 0) for k in keys) == pytest.approx(np.log10(chance(context, word)), abs=1e-9)
+
+
+def test_scores_depend_on_words_further_back(spark):
+    made = [(i, "red box opens" if i % 2 else "blue box closes") for i in range(60)] + [(100, "red box opens"), (101, "red box closes")]
+    got = {r.doc_id: r for r in suffix_tree.score(spark.createDataFrame(made, "doc_id long, text string"), F.col("doc_id") >= 100).collect()}
+    assert got[100].base_score == pytest.approx(got[101].base_score) and got[100].score > got[101].score + 1
+
+
 def test_learned_models_on_held_out_rows(spark, small_dir, empty):
     from vitalflow.llm.store import documents
 

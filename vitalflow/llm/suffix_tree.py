@@ -7,13 +7,15 @@ longest context that fits what came before is used.
 One tree spells words: its contexts are the last one to seven bytes of a word so far, its
 leading space included. Smoothed with it, the word counts give every word a probability,
 known or not, worked out once for each distinct word. The other tree chooses words: its
-contexts are the last one to three bytes of the word before, which shift the
-probabilities of frequent words, and of all others together.
+contexts are the last one or two whole words, counted over all texts. It is a table that
+grows with the texts. Each of its rows says what a context, or a word after a context, adds
+to the log10 of the probability, so a text's score is a sum over the rows that fit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.llm.store import SPACE, documents, in_remainder, stored
-from vitalflow.llm.words import Words, slices, text_bytes, words
+from vitalflow.llm.words import Words, scramble, slices, text_bytes, words
 
 DEPTH = 7
 #: Share of all letters of distinct words that a context must follow; so a level has a
@@ -32,11 +34,15 @@ FREQUENT = 1e-5
 DIVERGENCE = 0.01
 #: Share of all words from which on a word's score is sent to every task: a million words at most.
 COMMON = 1e-6
-#: Share of all words that a context between words must follow, and that a word must make
-#: up to have a probability of its own there: at most 300 contexts and 20,000 words.
-BEFORE, AFTER = 1e-2, 5e-5
-_SMALL = np.arange(256, dtype=np.int64)
-_SMALL[65:91] += 32
+#: Words in the longest context, and how often a word must follow a context to have a
+#: probability of its own there. The rest share what is left as they do after the shorter context.
+WORDS, LEAST = 2, 20
+#: Taken off each count, for words that were not seen after a context.
+DISCOUNT = 0.75
+#: Runs of words that are sorted together while counting.
+TOGETHER = 2_000_000
+#: Keys are marked in a table of 2 ** 28 bits (32 MB). When it fills up, more keys are looked up in vain.
+_MARKS = 28
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -155,7 +161,7 @@ def _pruned(levels: list[Level], divergence: float) -> list[Level]:
     return [levels[0], *reversed(out)] if levels else []
 
 
-def fit(lexicon: DataFrame, depth: int = DEPTH, frequent: float = FREQUENT, divergence: float = DIVERGENCE) -> list[Level]:
+def fit_spelling(lexicon: DataFrame, depth: int = DEPTH, frequent: float = FREQUENT, divergence: float = DIVERGENCE) -> list[Level]:
     """Grow the tree from all learned words (columns word, learned: how often it was seen).
 
     Each counts once: the tree is there for new words, and these are like the rare ones."""
@@ -166,67 +172,135 @@ def fit(lexicon: DataFrame, depth: int = DEPTH, frequent: float = FREQUENT, dive
     return _pruned(levels, divergence)
 
 
-class Links(NamedTuple):
-    """Endings of words by length, ascending, and frequent words by hash. ``shift`` has, for
-    each context (0: none) and frequent word (last: any other), what to add to its log10."""
-
-    endings: list[np.ndarray]
-    frequent: np.ndarray
-    shift: np.ndarray
-
-    def cells(self, w: Words) -> np.ndarray:
-        """The cell of ``shift`` for every word of some texts."""
-        state, data = np.zeros(len(w.hash), np.int64), np.concatenate([np.full(3, 32), _SMALL[w.data]])
-        inside = np.flatnonzero(w.doc[1:] == w.doc[:-1]) + 1
-        end, size = w.end[inside - 1] + 2, w.end[inside - 1] - w.start[inside - 1]
-        code, base = np.zeros(len(inside), np.int64), 1
-        for k, known in enumerate(self.endings):
-            code += np.where(k < size, data[end - k], 32) << 8 * k
-            at, found = _find(known, code)
-            found &= k <= size
-            state[inside[found]] = at[found] + base
-            base += len(known)
-        at, found = _find(self.frequent, w.hash.astype(np.int64))
-        return state * (len(self.frequent) + 1) + np.where(found, at, len(self.frequent))
-
-
-def link(texts: DataFrame, lexicon: DataFrame, rated: DataFrame, total: int) -> Links:
-    """Learn how the ending of a word shifts the probabilities of the next one."""
-    endings = []
-    for k in (1, 2, 3):
-        ending = F.substring(F.concat(F.lit(" "), "word").cast("binary"), -k, k)
-        rows = lexicon.filter(F.octet_length("word") >= k - 1).groupBy(ending.alias("ending")).agg(F.sum("learned").alias("n")).filter(F.col("n") >= max(1.0, BEFORE * total)).collect()
-        endings.append(np.array(sorted(int.from_bytes(r.ending, "big") for r in rows), np.int64))
-    rows = rated.filter(F.col("learned") >= max(1.0, AFTER * total)).select("word", "value").toArrow()
-    order = np.argsort(rows["word"].to_numpy())
-    share = 10 ** rows["value"].to_numpy()[order]
-    plain = np.append(share, max(1 - share.sum(), 1e-9))
-    shape = (1 + sum(map(len, endings)), len(plain))
-    links = Links(endings, rows["word"].to_numpy()[order], np.zeros(shape))
-    known = texts.sparkSession.sparkContext.broadcast(links._replace(shift=None))
+def _marks(keys: DataFrame) -> np.ndarray:
+    """Bits that say which keys (column key) there are."""
+    bit = F.shiftrightunsigned("key", 64 - _MARKS)
+    rows = keys.select(F.shiftrightunsigned(bit, 6).alias("at"), bit.bitwiseAND(63).cast("int").alias("bit")).groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+    marks = np.zeros(1 << _MARKS - 6, np.uint64)
+    marks[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return marks
+
+
+def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bit = keys >> np.uint64(64 - _MARKS)
+    return (marks[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _before(w: Words, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For contexts of one word, two words and so on: the words that have one, and its key."""
+    place, context = np.arange(len(w.hash)), np.zeros(len(w.hash), np.uint64)
+    behind = place - w.first[w.doc]
+    for k in range(1, depth + 1):
+        longer = behind[place] >= k
+        place = place[longer]
+        context = scramble(context[longer] * np.uint64(3) + w.hash[place - k] + np.uint64(k))
+        yield place, context
+
+
+def _frequent(texts: DataFrame, marks: np.ndarray, total: int, depth: int, least: int) -> DataFrame:
+    """Keys (column key) of all runs of up to ``depth`` words and one more that occur at least
+    ``least`` times, and perhaps of a few others: only 48 bits of each are compared.
+
+    ``marks`` has the frequent words; no run with another one is frequent. Keys travel sorted,
+    many in a row, as there are nearly as many as words."""
+    known, groups = texts.sparkSession.sparkContext.broadcast(marks), 1 + total * depth // TOGETHER
+
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        key, n = np.unique(np.concatenate(found) >> np.uint64(16), return_counts=True)
+        group = ((key >> np.uint64(16)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+        own, first = np.unique(group, return_index=True)
+        ends = [*first[1:].tolist(), len(key)]
+        digits, n = key.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6], np.minimum(n, least).astype(np.int32)
+        parts = [(digits[i:j].T.tobytes(), n[i:j].tobytes()) for i, j in zip(first.tolist(), ends, strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array(own), *[pa.array(c, pa.binary()) for c in zip(*parts, strict=True)]], names=["group", "keys", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for batch in batches:
+            for part in slices(batch, 0):
+                w = words(part.column(0))
+                own = frequent = _marked(known.value, w.hash)
+                for k, (place, context) in enumerate(_before(w, depth), 1):
+                    own = own & np.concatenate([np.zeros(min(k, len(own)), bool), frequent[:-k]])
+                    some = own[place]
+                    found.append(context[some] ^ w.hash[place[some]])
+                    size += len(found[-1])
+                if size > TOGETHER:
+                    yield packed(found)
+                    found, size = [], 0
+        if size:
+            yield packed(found)
+
+    def merged(table: pa.Table) -> pa.Table:
+        key = np.concatenate([np.pad(np.frombuffer(k.as_py(), np.uint8).reshape(6, -1).T, ((0, 0), (0, 2))).reshape(-1).view("<u8") for k in table["keys"]])
+        n = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in table["n"]])
+        order = np.argsort(key)
+        key = key[order]
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        return pa.table({"key": (key[first][np.add.reduceat(n[order].astype(np.int64), first) >= least] << np.uint64(16)).view(np.int64)})
+
+    return stored(texts.mapInArrow(run, "group long, keys binary, n binary").groupBy("group").applyInArrow(merged, "key long"), "frequent-runs")
+
+
+def _followers(texts: DataFrame, marks: np.ndarray, depth: int, least: int) -> DataFrame:
+    """How often each word follows each context, at least ``least`` times: words (in the
+    context), context, shorter (its shorter form), word (0: any), n.
+
+    ``marks`` has the frequent words and runs; the others are not counted."""
+    known = texts.sparkSession.sparkContext.broadcast(marks)
+
+    def summed(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+        _, first, n = np.unique(columns[1] ^ columns[3], return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(c[first].view(np.int64)) for c in columns] + [pa.array(n)], names=["words", "context", "shorter", "word", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = np.zeros(shape[0] * shape[1], np.int64)
+        found, size = [], 0
         for batch in batches:
             for part in slices(batch, 0):
-                count += np.bincount(known.value.cells(words(part.column(0))), minlength=len(count))
-        yield pa.RecordBatch.from_arrays([pa.array([count.tobytes()], pa.binary())], names=["count"])
-
-    zero = np.zeros(shape[0] * shape[1], np.int64)
-    count = texts.mapInArrow(run, "count binary").rdd.map(lambda r: np.frombuffer(r[0], np.int64)).treeAggregate(zero, np.add, np.add).reshape(shape)
-    chance, base = np.tile(plain, (shape[0], 1)), 1
-    for k, own in enumerate(endings):
-        for row, code in enumerate(own.tolist(), base):
-            above = 0
-            if k:
-                at, found = _find(endings[k - 1], np.array([code & (1 << 8 * k) - 1]))
-                above = int(at[0]) + base - len(endings[k - 1]) if found[0] else 0
-            n, kinds = count[row].sum(), (count[row] > 0).sum()
-            chance[row] = (count[row] + kinds * chance[above]) / max(n + kinds, 1) if n else chance[above]
-            if (chance[row] * np.log(chance[row] / chance[above])).sum() < DIVERGENCE:
-                chance[row] = chance[above]
-        base += len(own)
-    return links._replace(shift=np.log10(chance / plain).ravel())
+                w = words(part.column(0))
+                above, shorter = _marked(known.value, w.hash), np.zeros(len(w.hash), np.uint64)
+                for k, (place, context) in enumerate(_before(w, depth), 1):
+                    pair, longer = np.zeros(len(w.hash), bool), np.zeros(len(w.hash), np.uint64)
+                    pair[place], longer[place] = _marked(known.value, context ^ w.hash[place]), context
+                    for own, word in ((place[above[place - 1]], np.zeros(len(w.hash), np.uint64)), (place[pair[place]], w.hash)):
+                        found.append((np.full(len(own), k, np.int64), longer[own], shorter[own], word[own]))
+                        size += len(own)
+                    above, shorter = pair, longer
+                if size > TOGETHER // 2:
+                    yield summed(found)
+                    found, size = [], 0
+        if size:
+            yield summed(found)
+
+    pairs = texts.mapInArrow(run, "words long, context long, shorter long, word long, n long")
+    return stored(pairs.groupBy("words", "context", "shorter", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least), "followers")
+
+
+def fit(texts: DataFrame, rated: DataFrame, depth: int = WORDS, least: int = LEAST, divergence: float = DIVERGENCE) -> DataFrame:
+    """Grow the tree of words from all texts: key, value, n.
+
+    A context's key has what it adds to the log10 of the probability of any next word; the
+    exclusive or of its key and a word's has what it adds for that word besides. ``rated`` has
+    each word's own log10 and count (word, value, learned)."""
+    frequent = _marks(rated.filter(F.col("learned") >= least).select(F.col("word").alias("key")))
+    total = rated.agg(F.sum("learned")).first()[0] or 0
+    followers = _followers(texts, frequent | _marks(_frequent(texts, frequent, total, depth, least)), depth, least)
+    above, levels = rated.select(F.lit(0).cast("long").alias("shorter"), "word", F.col("value").alias("plain")), []
+    for k in range(1, depth + 1):
+        counted = followers.filter(F.col("words") == k).drop("words")
+        pairs = counted.filter("word != 0")
+        seen = pairs.groupBy("context").agg(F.sum("n").alias("seen"), F.count("*").alias("kinds"))
+        rest = (F.col("total") - F.col("seen") + DISCOUNT * F.col("kinds")) / F.col("total")
+        contexts = counted.filter("word = 0").select("context", F.col("n").alias("total")).join(seen, "context").select("context", "total", rest.alias("rest"))
+        share = (F.col("n") - DISCOUNT) / F.col("total") + F.col("rest") * F.pow(F.lit(10.0), "plain")
+        pairs = stored(pairs.join(above, ["shorter", "word"]).join(contexts, "context").withColumn("share", share), f"shares-{k}")
+        gain = F.sum(F.col("share") * (F.ln("share") - F.col("plain") * float(np.log(10)))) + F.greatest(F.lit(0.0), 1 - F.sum("share")) * F.ln(F.first("rest"))
+        kept = stored(pairs.groupBy("context").agg(F.first("total").alias("n"), F.log10(F.first("rest")).alias("value"), gain.alias("gain")).filter(F.col("gain") >= divergence), f"kept-{k}")
+        both = pairs.join(kept.select("context", "value"), "context", "left")
+        levels += [kept.select(F.col("context").alias("key"), "value", "n"), both.filter("value is not null").select(F.col("context").bitwiseXOR(F.col("word")).alias("key"), (F.log10("share") - F.col("plain") - F.col("value")).alias("value"), "n")]
+        above = both.select(F.col("context").alias("shorter"), "word", F.when(F.col("value").isNull(), F.col("plain")).otherwise(F.log10("share")).alias("plain"))
+    return stored(reduce(DataFrame.unionAll, levels), "context-tree")
 
 
 def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -246,7 +320,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     total, distinct = (total or 0) + ends, distinct + (ends > 0)
     unit, ending = np.log10(total + distinct + 1), (ends + 1) / (total + 2)
     kinds = max(distinct - (ends > 0), 1)
-    tree = docs.sparkSession.sparkContext.broadcast(fit(lexicon))
+    tree = docs.sparkSession.sparkContext.broadcast(fit_spelling(lexicon))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -257,7 +331,9 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
             yield pa.RecordBatch.from_arrays([pa.array(words(batch.column(0)).hash.astype(np.int64)), pa.array((learned > 0).astype(np.int64)), pa.array(np.log10(learned + 1) - unit), pa.array(value), batch.column(1), batch.column(2)], names=["word", "known", "base", "value", "learned", "n"])
 
     rated = stored(lexicon.select("word", "learned", "n").mapInArrow(rate, "word long, known long, base double, value double, learned long, n long"), "rated-words")
-    links = docs.sparkSession.sparkContext.broadcast(link(docs.filter("not held_out").select("text"), lexicon, rated, total))
+    contexts = fit(docs.filter("not held_out").select("text"), rated)
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(contexts))
+    rated = rated.drop("learned").unionByName(contexts.select(F.col("key").alias("word"), F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), "value", "n"))
     common = rated.filter(F.col("n") >= max(1.0, COMMON * (every or 0))).select("word", "known", "base", "value").toArrow()
     order = np.argsort(common["word"].to_numpy())
     table = docs.sparkSession.sparkContext.broadcast([common[c].to_numpy()[order] for c in ("word", "known", "base", "value")])
@@ -267,17 +343,25 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
         for batch in batches:
             for part in slices(batch, 1):
                 w = words(part.column(1))
-                h = w.hash.astype(np.int64)
-                at, found = _find(word, h)
-                sums = [np.bincount(w.doc[found], v[at[found]], part.num_rows) if len(v) else np.zeros(part.num_rows) for v in values]
-                sums[2] = sums[2] + np.bincount(w.doc, links.value.shift[links.value.cells(w)], part.num_rows)
-                rare = np.concatenate([[0], np.cumsum(~found)])[w.first]
-                lists = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(h[~found]))
+                keys, doc = [w.hash], [w.doc]
+                for place, context in _before(w, WORDS):
+                    own = _marked(marks.value, context)
+                    place, context = place[own], context[own]
+                    pair = context ^ w.hash[place]
+                    own = _marked(marks.value, pair)
+                    keys += [context, pair[own]]
+                    doc += [w.doc[place], w.doc[place[own]]]
+                key, own = np.concatenate(keys).view(np.int64), np.concatenate(doc)
+                at, found = _find(word, key)
+                sums = [np.bincount(own[found], v[at[found]], part.num_rows) if len(v) else np.zeros(part.num_rows) for v in values]
+                key, own = key[~found], own[~found]
+                rare = np.concatenate([[0], np.cumsum(np.bincount(own, minlength=part.num_rows))])
+                lists = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(key[np.argsort(own, kind="stable")]))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(np.diff(w.first) + 1, pa.int64()), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), lists], names=["doc_id", "held_out", "n_tokens", "known", "base", "value", "rare"])
 
     added = docs.mapInArrow(add, "doc_id long, held_out boolean, n_tokens long, known long, base double, value double, rare array<long>")
     added = stored(added.withColumn("row", F.monotonically_increasing_id()), "scored-common-words")
-    rare = added.select("row", F.explode("rare").alias("word")).join(rated.drop("learned", "n"), "word").groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "value")])
+    rare = added.select("row", F.explode("rare").alias("word")).join(rated.drop("n"), "word").groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "value")])
     both = {c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0)) for c in ("known", "base", "value")}
     return added.drop("rare").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (both["known"] + int(ends > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
