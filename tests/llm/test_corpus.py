@@ -203,6 +203,23 @@ def test_short_passages_are_found_whole(spark):
     assert {r.doc_id: (r.start, r.length, r.kept_doc_id) for r in found} == want and len(found) == len(want)
 
 
+def test_tokenizers_get_new_words_in_small_parts():
+    from vitalflow.llm import encoder
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        own = encoder.Encoder(file.read(), keeps_space=False)
+    tokenizer, sizes, text = own.tokenizer, [], " ".join(f"w{i}" for i in range(25_000))
+
+    class Counted:
+        def encode_batch_fast(self, new, **options):
+            sizes.append(len(new))
+            return tokenizer.encode_batch_fast(new, **options)
+
+    own.tokenizer = Counted()
+    (ids,) = own.encode([text], 1)
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1] and max(sizes) <= 10_000
+
+
 def test_text_scores(docs, rows, empty):
     got = suffix_tree.score(docs, F.col("doc_id") % 4 == 1).collect()
     held = [i is not None and i % 4 == 1 for i, *_ in rows]

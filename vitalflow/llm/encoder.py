@@ -23,8 +23,9 @@ WITH_SPACE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: The same for tokenizers that drop white space.
 WITHOUT_SPACE = re.compile(f"[^{_SPACE}]+")
 
-#: Stretches a Python worker remembers at most, and handles at once.
-REMEMBERED, AT_ONCE = 1_000_000, 500_000
+#: Stretches a Python worker remembers at most, handles at once, and gives the tokenizer at
+#: once: its answer takes far more memory than the ids.
+REMEMBERED, AT_ONCE, ENCODED = 1_000_000, 100_000, 10_000
 
 
 class Encoder:
@@ -45,7 +46,7 @@ class Encoder:
         self.ids, self.start, self.length = np.zeros(0, np.uint16), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _learn(self, new: list[str]) -> None:
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        ids = [x.ids for k in range(0, len(new), ENCODED) for x in self.tokenizer.encode_batch_fast(new[k : k + ENCODED], add_special_tokens=False)]
         length = np.fromiter(map(len, ids), np.int32, len(ids))
         flat = np.fromiter((i for x in ids for i in x), np.uint32, int(length.sum()))
         self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
