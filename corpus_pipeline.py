@@ -13,7 +13,7 @@ import os
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.llm.exact_dedup import exact_groups
@@ -52,10 +52,15 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 @with_any_columns
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each text, that with the largest id."""
-    kept = stored(exact_groups(docs).filter("kept").select("doc_id", F.col("text_sha256").alias("_sha")), "kept-texts")
-    texts = docs.withColumn("_sha", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
-    return joined(texts, kept, ["doc_id", "_sha"]).dropDuplicates(["doc_id", "_sha"]).select(*docs.columns)
+    """Keep one document of each text, that with the largest id.
+
+    Id and text are told by one key, so that texts are shuffled once for both the join and repeated rows."""
+    def key(sha: Column) -> Column:
+        return F.concat_ws(":", sha, F.col("doc_id").cast("string")).alias("_row")  # a null id adds nothing, not even the colon
+
+    kept = stored(exact_groups(docs).filter("kept").select(key(F.col("text_sha256"))), "kept-texts")
+    texts = docs.select("*", key(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)))
+    return texts.join(kept, "_row").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 @with_any_columns

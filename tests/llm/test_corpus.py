@@ -297,6 +297,19 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir, docs):
     assert corpus_pipeline.STAGES[-1][1](spark, frame, small_dir).filter("length < 1").count() == 0
 
 
+def test_exact_copies_go_with_one_shuffle_of_texts(spark):
+    rows = [(5, "one text"), (5, "one text"), (3, "one text"), (5, "another"), (None, "alone"), (None, "alone"), (None, "another"), (7, None), (2, "")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.drop_exact_copies(spark, frame, "")
+        # one for the texts and one for the keys of those that stay
+        assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+        assert Counter(map(tuple, kept.collect())) == Counter([(5, "one text"), (5, "another"), (None, "alone"), (7, None)])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize("stage", [name for name, _ in corpus_pipeline.STAGES[:-1]])
 def test_pipeline_stages_carry_columns_of_any_name(spark, small_dir, docs, stage):
     names = ["_sha", "_right_doc_id", "_words", "_copy", "_part", "_id", "a.b", "more"]
