@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from vitalflow.llm import exact_dedup, fingerprints, jaccard, language, mixing, packing, passages, quality, suffix_tree, token_files
+from vitalflow.llm.encoder import Encoder
 from vitalflow.llm.words import words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -203,6 +204,18 @@ def test_short_passages_are_found_whole(spark):
     assert {r.doc_id: (r.start, r.length, r.kept_doc_id) for r in found} == want and len(found) == len(want)
 
 
+@pytest.mark.parametrize(("name", "keeps_space", "parts"), [
+    ("byte_bpe_50k.json", True, {"word", " word", ",", ".", "!)", "'s", " été"}),
+    ("word_bpe_49k.json", False, {"word", ",", ".", "!)", "'s", "été"}),
+])
+def test_words_are_encoded_once_whatever_marks_follow(name, keeps_space, parts):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        encoder = Encoder(file.read(), keeps_space)
+    text = "word, word. word!) word's word été, été"
+    assert next(encoder.encode([text], 1)).tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    assert set(encoder.number) == parts
+
+
 def test_tokenizers_get_new_words_in_small_parts():
     from vitalflow.llm import encoder
 

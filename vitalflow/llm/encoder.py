@@ -1,8 +1,8 @@
 """Fast token ids from public tokenizer files.
 
 Both kinds of tokenizer first take out their added tokens, such as an end marker, and then
-split what lies between at white space. So each stretch can be encoded alone and its ids
-reused wherever it occurs again.
+split what lies between at white space, and words before punctuation. So each stretch can
+be encoded alone and its ids reused wherever it occurs again.
 """
 
 from __future__ import annotations
@@ -18,10 +18,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 _SPACE = r"\t-\r \x85\xa0  -     　"
-#: Stretches that byte-level tokenizers never join: a word with the one space before it, or white space.
-WITH_SPACE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: A word up to its first punctuation. Tokenizers never join a letter or digit with a mark after it,
+#: so a word is encoded once, whatever marks it comes with.
+_BARE = r"[0-9A-Za-zÀ-ÖØ-öø-ÿ]++(?=[!-/:-@\[-`{-~])"
+#: Stretches that byte-level tokenizers never join: a word with the one space before it, marks, or white space.
+WITH_SPACE = re.compile(f" ?{_BARE}| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: The same for tokenizers that drop white space.
-WITHOUT_SPACE = re.compile(f"[^{_SPACE}]+")
+WITHOUT_SPACE = re.compile(f"{_BARE}|[^{_SPACE}]+")
 
 #: Stretches a Python worker remembers at most, handles at once, and gives the tokenizer at
 #: once: its answer takes far more memory than the ids.
@@ -48,7 +51,7 @@ class Encoder:
     def _learn(self, new: list[str]) -> None:
         ids = [x.ids for k in range(0, len(new), ENCODED) for x in self.tokenizer.encode_batch_fast(new[k : k + ENCODED], add_special_tokens=False)]
         length = np.fromiter(map(len, ids), np.int32, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(length.sum()))
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(length.sum()))
         self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(length, dtype=np.int64) - length])
         self.length = np.concatenate([self.length, length])

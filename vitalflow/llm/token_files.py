@@ -44,8 +44,10 @@ def pack_words(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(n)
     room = (np.minimum((place // BLOCK + 1) * BLOCK, n) - place).astype(np.int16)
     widest, seen = np.ones(n, np.int8), 1  # first selector with room for the next ``seen`` ids
-    for bits in BITS[1:]:
-        widest += ids >> np.uint64(bits) > 0
+    most = int(ids.max())
+    narrow = ids.astype(np.uint32) if most < 1 << 32 else ids
+    for bits in BITS[1:][most >> BITS[1:].astype(object) > 0].tolist():
+        widest += narrow >= 1 << bits
     choice, own = np.zeros(n, np.int8), widest.copy()
     for s in range(len(COUNTS) - 1, 0, -1):  # the last that fits holds the most ids
         for step in range(seen, int(COUNTS[s])):
@@ -75,8 +77,10 @@ def pack_words(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if s == 0:
             words[to[own] + 1] = ids[at[own]]
             continue
+        first, packed = at[own], np.full(int(own.sum()), s, np.uint64)
         for k in range(COUNTS[s]):
-            words[to[own]] |= ids[at[own] + k] << np.uint64(4 + k * BITS[s])
+            packed |= ids[first + k] << np.uint64(4 + k * BITS[s])
+        words[to[own]] = packed
     return words, to[np.searchsorted(lane, np.arange(lane[-1] + 1))].astype(np.int32)
 
 
