@@ -233,6 +233,27 @@ def test_tokenizers_get_new_words_in_small_parts():
     assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1] and max(sizes) <= 10_000
 
 
+@pytest.mark.parametrize(("name", "keeps_space"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_words_of_letters_go_straight_to_the_model(name, keeps_space):
+    from vitalflow.llm import encoder
+
+    with open(tokenizer(name), encoding="utf-8") as file:
+        own = encoder.Encoder(file.read(), keeps_space)
+    plain, given = own.tokenizer, []
+
+    class Noted:
+        def encode_batch_fast(self, new, **options):
+            given.extend(new)
+            return plain.encode_batch_fast(new, **options)
+
+    own.tokenizer = Noted()
+    rng = random.Random(6)
+    made = ["".join(rng.choice(encoder.LETTERS) for _ in range(rng.randint(1, 12))) for _ in range(3000)]
+    texts = [" ".join(made), encoder.LETTERS, "Straße ÉTÉ\nété x1 don't e\u0301te\u0301", ""]
+    assert [ids.tolist() for ids in own.encode(texts, 1)] == [[*plain.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert {x.strip() for x in given} == {"", "x1", "'t", "e\u0301te\u0301"} - ({""} if not keeps_space else set())
+
+
 def test_text_scores(docs, rows, empty):
     got = suffix_tree.score(docs, F.col("doc_id") % 4 == 1).collect()
     held = [i is not None and i % 4 == 1 for i, *_ in rows]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain, islice, repeat
 
@@ -18,16 +19,19 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 _SPACE = r"\t-\r \x85\xa0  -     　"
-#: A word up to its first punctuation. Tokenizers never join a letter or digit with a mark after it,
+#: A word up to its end or first punctuation. Tokenizers never join a letter or digit with a mark after it,
 #: so a word is encoded once, whatever marks it comes with.
-_BARE = r"[0-9A-Za-zÀ-ÖØ-öø-ÿ]++(?=[!-/:-@\[-`{-~])"
+_BARE = rf"[0-9A-Za-zÀ-ÖØ-öø-ÿ]++(?![^!-/:-@\[-`{{-~{_SPACE}])"
 #: Stretches that byte-level tokenizers never join: a word with the one space before it, marks, or white space.
 WITH_SPACE = re.compile(f" ?{_BARE}| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: The same for tokenizers that drop white space.
 WITHOUT_SPACE = re.compile(f"{_BARE}|[^{_SPACE}]+")
+#: Letters that tokenizers spell one by one, whatever letters stand beside them.
+LETTERS = "".join(c for c in map(chr, range(ord("A"), 256)) if re.match("[A-Za-zÀ-ÖØ-öø-ÿ]", c))
+_PLAIN = re.compile(f" ?[{LETTERS}]+")
 
-#: Stretches a Python worker remembers at most, handles at once, and gives the tokenizer at
-#: once: its answer takes far more memory than the ids.
+#: Stretches a Python worker remembers at most, handles at once, and gives the
+#: tokenizer at once: its answer takes far more memory than the ids.
 REMEMBERED, AT_ONCE, ENCODED = 1_000_000, 100_000, 10_000
 
 
@@ -42,20 +46,37 @@ class Encoder:
         self.pattern = WITH_SPACE if keeps_space else WITHOUT_SPACE
         added = sorted((t["content"] for t in json.loads(definition).get("added_tokens") or []), key=len, reverse=True)
         self.added = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
+        self.model, self.spelling = self.tokenizer.model, {ord(c): self._spelled(c) for c in f" {LETTERS}"}
         self._forget()
 
+    def _spelled(self, text: str) -> str:
+        """A text as the tokenizer's model gets it."""
+        normalizer = self.tokenizer.normalizer
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text))
+
     def _forget(self) -> None:
         self.number: dict[str, int] = {}
         self.ids, self.start, self.length = np.zeros(0, np.uint16), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _learn(self, new: list[str]) -> None:
-        ids = [x.ids for k in range(0, len(new), ENCODED) for x in self.tokenizer.encode_batch_fast(new[k : k + ENCODED], add_special_tokens=False)]
-        length = np.fromiter(map(len, ids), np.int32, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(length.sum()))
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
+        """Words of letters go straight to the model, which takes a quarter of the time; the tokenizer splits the others."""
+        plain, others = [], []
+        for word in new:
+            (plain if _PLAIN.fullmatch(word) else others).append(word)
+        flat, length = array("I"), array("i")
+        for word in "\n".join(plain).translate(self.spelling).split("\n") if plain else []:
+            tokens = self.model.tokenize(word)
+            flat.extend([t.id for t in tokens])
+            length.append(len(tokens))
+        for k in range(0, len(others), ENCODED):
+            for found in self.tokenizer.encode_batch_fast(others[k : k + ENCODED], add_special_tokens=False):
+                flat.extend(ids := found.ids)
+                length.append(len(ids))
+        self.number.update(zip(chain(plain, others), range(len(self.number), len(self.number) + len(new)), strict=True))
+        length = np.array(length, np.int32)
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(length, dtype=np.int64) - length])
         self.length = np.concatenate([self.length, length])
-        self.ids = np.concatenate([self.ids, flat])
+        self.ids = np.concatenate([self.ids, np.array(flat, np.uint32)])
 
     def _stretches(self, text: str) -> Iterator[str]:
         """What can be encoded alone; white space before an added token ends there, as at the end of a text."""
