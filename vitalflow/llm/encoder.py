@@ -30,9 +30,9 @@ WITHOUT_SPACE = re.compile(f"{_BARE}|[^{_SPACE}]+")
 LETTERS = "".join(c for c in map(chr, range(ord("A"), 256)) if re.match("[A-Za-zÀ-ÖØ-öø-ÿ]", c))
 _PLAIN = re.compile(f" ?[{LETTERS}]+")
 
-#: Stretches a Python worker remembers at most, handles at once, and gives the
+#: Stretches a Python worker remembers at most (about 100 MB), handles at once, and gives the
 #: tokenizer at once: its answer takes far more memory than the ids.
-REMEMBERED, AT_ONCE, ENCODED = 1_000_000, 100_000, 10_000
+REMEMBERED, AT_ONCE, ENCODED = 500_000, 100_000, 10_000
 
 
 class Encoder:

@@ -14,6 +14,7 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from vitalflow.llm.encoder import encoder, shared
 from vitalflow.llm.store import documents
+from vitalflow.llm.words import slices
 
 LENGTH = 2048
 #: Sequences that are filled together.
@@ -88,7 +90,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
         total = 0
-        for batch in batches:
+        for batch in chain.from_iterable(slices(b, 1) for b in batches):
             for doc, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist(), end_id), strict=True):
                 waiting.append((doc, 0, ids, len(ids)))
                 total += len(ids)

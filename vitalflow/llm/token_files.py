@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from vitalflow.llm.encoder import encoder, shared
 from vitalflow.llm.store import documents, stored, written
+from vitalflow.llm.words import slices
 from vitalflow.sources.tables import new_run_dir
 
 #: By selector: ids in a word, and bits of each. Selector 0 is the escape.
@@ -132,7 +134,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_
             })
 
         size = 0
-        for batch in batches:
+        for batch in chain.from_iterable(slices(b, 1) for b in batches):
             for name, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist(), end_id), strict=True):
                 names.append(name)
                 held.append(ids)
