@@ -121,3 +121,16 @@ def test_private_keys_dropped_in_body_order(table):
     want = _multiset((mid, tuple(k for k in obj if not k.startswith("_")))
                      for mid, body in bodies for obj, reason in [bf.parse_object(body)] if not reason)
     assert got == want
+
+
+def test_odd_bodies_are_parsed_and_scored_as_before(spark):
+    # bodies made up for the test; ids repeat, and one is null
+    risky = '{"HeartRate": 130.50, "BloodPressure": " 170 ", "MedicalCondition": "Cardiac"%s}'
+    rows = [
+        (1, risky % "", 0.8), (1, risky % "", 0.8), (None, risky % ', "Age": 70', 0.8999999999999999),
+        (2, risky % ', "more": {"a": [1.50, {}]}', 0.8), (3, risky % ', "note": "} 5 \\ufdd0"', 0.8), (4, risky % "" + " {}", None), (5, risky % ', "a": {}' + "]", None),
+        (6, '{"HeartRate": "130x", "BloodPressure": 170, "MedicalCondition": "cardiac"}', None), (7, "{}", None), (8, "", None), (9, None, None),
+    ]
+    bodies = [(i, NOW, None if b is None else b.encode()) for i, b, _ in rows]
+    got = alerts.alert_filter(spark.createDataFrame(bodies, schemas.READING_MESSAGES)).collect()
+    assert _multiset(tuple(r) for r in got) == _multiset((i, risk) for i, _, risk in rows if risk)

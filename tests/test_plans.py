@@ -34,6 +34,12 @@ def test_alerting_is_one_narrow_stage_on_many_files(spark, small_dir, tmp_path):
     assert "Exchange" not in plan
 
 
+@pytest.mark.parametrize("name", ["alert_filter", "high_risk_alerts"])
+def test_alerts_work_out_each_score_once(spark, small_dir, name):
+    # a filter that repeats the score's expression doubles its cost, and the generated code grows too large to be compiled
+    assert _plan(getattr(q, name)(spark, small_dir)).count("hypertension") == 1
+
+
 def test_prediction_report_adds_no_join_or_shuffle(spark, small_dir):
     gold = q.gold(spark, small_dir)
     fitted = modeling.ensure_models(spark, gold, q.model_store(spark, small_dir))

alert_filter: parse and score each message once

Symptom: Picking alerts takes about 100 microseconds of CPU time a message, most of it not for reading JSON.
Evidence: A profile shows the bracket check, the kind of each value and the score worked out several times a message, and a generated method too large for the JVM to compile. The plan has no shuffle, so its cost is in proportion to the messages.
Fix: The parse is computed in a projection, where Spark shares repeated parts, flat objects skip the bracket count, and the filter reads the score from a column instead of working it out again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 876 -> 481 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 75 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4058 -> 2002 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 136 -> 79 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 773 -> 500 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 65 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -31,7 +31,7 @@ STRICT_JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
-# JSON kinds of a value, as reported by kind_of().
+# JSON kinds of a value, as reported by kind_named().
 STRING, NUMBER, BOOLEAN, NULL, OBJECT, ARRAY = "string", "number", "boolean", "null", "object", "array"
 SCALAR_KINDS = (STRING, NUMBER, BOOLEAN)
 
@@ -40,7 +40,7 @@ SCALAR_KINDS = (STRING, NUMBER, BOOLEAN)
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # Marks numbers; not a character, so texts shouldn't have it. In those that do, numbers are rendered anew.
 _MARK = "\uFDD0"
-_MARKED_TEXT = "\uFDD0|\\\\u[fF][dD][dD]0"
+_ESCAPED_MARK = "\\\\u[fF][dD][dD]0"
 _JSON_WS = "[ \\t\\r\\n]*"
 
 
@@ -54,29 +54,28 @@ def is_single_object(text: Column) -> Column:
     """True when nothing but JSON white space follows the first top-level value
     and that value is an object.
 
-    String literals are blanked first; the remaining brackets must return to
-    depth zero exactly once, at their end.
+    String literals are blanked first. An object without others in it has just its own
+    brackets then; in any other the brackets must return to depth zero exactly once, at their end.
     """
     blanked = F.regexp_replace(text, _STRING_LITERAL, '""')
-    brackets = F.regexp_replace(blanked, r"[^\[\]{}]", "")
+    flat = blanked.rlike("^" + _JSON_WS + r"\{[^\[\]{}]*+\}" + _JSON_WS + "$")
     shape = blanked.rlike("^" + _JSON_WS + r"\{[\s\S]*\}" + _JSON_WS + "$")
-    depth = F.aggregate(
-        F.split(brackets, ""),
+    closed = F.aggregate(
+        F.split(F.regexp_replace(blanked, r"[^\[\]{}]++", ""), ""),
         F.struct(F.lit(0).alias("d"), F.lit(0).alias("z")),
         lambda acc, c: F.struct(
             (acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1)).alias("d"),
             (acc["z"] + F.when(acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1) == 0, 1).otherwise(0)).alias("z"),
         ),
+        lambda acc: (acc["z"] == 1) & (acc["d"] == 0),
     )
-    return shape & (depth["z"] == 1) & (depth["d"] == 0)
+    return F.when(flat, True).otherwise(shape & closed)
 
 
-def kind_of(value: Column) -> Column:
-    """JSON kind of a variant value: string, number, boolean, null, object or
-    array; null when the value itself is SQL null (an absent field)."""
-    schema = F.schema_of_variant(value)
+def kind_named(schema: Column) -> Column:
+    """JSON kind of a value whose variant schema has this name; null for none (an absent field)."""
     return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
+        F.when(schema.isNull(), F.lit(None).cast("string"))
         .when(schema == "STRING", F.lit(STRING))
         .when(schema == "BOOLEAN", F.lit(BOOLEAN))
         .when(schema == "VOID", F.lit(NULL))
@@ -88,9 +87,10 @@ def kind_of(value: Column) -> Column:
 
 def numbers_quoted(text: Column) -> Column:
     """JSON text with each number as a string between two marks."""
-    ends = F.regexp_replace(text, f"({_STRING_LITERAL})|(-?[0-9][0-9.eE+-]*+)", f"$1{_MARK}$2{_MARK}")
-    numbers = F.replace(ends, F.lit(2 * _MARK), F.lit(""))
-    return F.when(text.rlike(_MARKED_TEXT), text).otherwise(F.regexp_replace(numbers, f"{_MARK}([^{_MARK}]*+){_MARK}", f'"{_MARK}$1{_MARK}"'))
+    marked = F.regexp_replace(text, f"({_STRING_LITERAL})|(-?[0-9][0-9.eE+-]*+)", f'$1"{_MARK}$2{_MARK}"')
+    has_marks = text.contains(_MARK) | (text.contains("\\u") & text.rlike(_ESCAPED_MARK))
+    # A string is followed by an empty pair of marks, which goes again.
+    return F.when(has_marks, text).otherwise(F.replace(marked, F.lit(f'"{_MARK}{_MARK}"'), F.lit("")))
 
 
 def numbers_plain(value: Column, kind: Column) -> Column:
@@ -107,7 +107,8 @@ def object_texts(text: Column) -> Column:
 def object_kinds(text: Column) -> Column:
     """Top-level entries of a JSON object as ``map<key, JSON kind>``."""
     values = F.from_json(text, "map<string,variant>", STRICT_JSON_OPTIONS)
-    return F.transform_values(values, lambda _k, v: kind_of(v))
+    schemas = F.transform_values(values, lambda _k, v: F.schema_of_variant(v))
+    return F.transform_values(schemas, lambda _k, schema: kind_named(schema))
 
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -117,8 +118,10 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     and pushes filters below it, which would repeat an expensive parse many
     times per row. A one-element ``explode`` is a generator: later filters
     and projections read its output column instead of re-evaluating it.
+    The value has a projection of its own, which computes repeated parts once; a generator would not.
     """
-    return df.select("*", F.explode(F.array(value)).alias(name))
+    once = f"_{name}_once"
+    return df.withColumn(once, value).select("*", F.explode(F.array(once)).alias(name)).drop(once)
 
 
 def with_parsed_object(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -199,5 +202,6 @@ def with_scalar_fields(df: DataFrame, text: str, names: list[str], name: str) ->
     tmp = f"_{name}_parts"
     staged = with_column_once(df, tmp, F.struct(texts.alias("t"), values.alias("v")))
     t, v = F.col(tmp)["t"], F.col(tmp)["v"]
-    fields = F.struct(*[F.when(kind_of(v[n]).isin(*SCALAR_KINDS), numbers_plain(t[n], kind_of(v[n]))).alias(n) for n in names])
+    kinds = {n: kind_named(F.schema_of_variant(v[n])) for n in names}
+    fields = F.struct(*[F.when(kinds[n].isin(*SCALAR_KINDS), numbers_plain(t[n], kinds[n])).alias(n) for n in names])
     return with_column_once(staged, name, fields).drop(tmp)

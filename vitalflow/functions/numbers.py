@@ -36,10 +36,10 @@ def safe_double(text: Column) -> Column:
 def reported_number(text: Column, kind: Column) -> Column:
     """A field given as a JSON number, or as a string holding a decimal number
     (white space allowed around it); anything else, ``"NaN"`` included, is null."""
-    core = F.regexp_extract(text, PADDED_DECIMAL_TEXT, 1)
+    core = F.regexp_extract(text, PADDED_DECIMAL_TEXT, 1)  # empty, and so null as a number, if there is none
     return (
         F.when(kind == NUMBER, text.try_cast("double"))
-        .when((kind == STRING) & text.rlike(PADDED_DECIMAL_TEXT), core.try_cast("double"))
+        .when(kind == STRING, core.try_cast("double"))
     )
 
 

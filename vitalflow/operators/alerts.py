@@ -83,8 +83,8 @@ def condition_matches(messages: DataFrame, rule: RuleWeights = DEFAULT_RULE) ->
 
 
 def rule_risk_score(messages: DataFrame, rule: RuleWeights = DEFAULT_RULE) -> DataFrame:
-    return accepted(with_parsed_body(messages)).select(
-        "message_id", rule_score(scoring_inputs(F.col(MSG)), rule).alias("risk_score"))
+    score = rule_score(scoring_inputs(F.col(MSG)), rule)
+    return jf.with_column_once(accepted(with_parsed_body(messages)), "risk_score", score).select("message_id", "risk_score")
 
 
 def alert_filter(messages: DataFrame, threshold: float = DEFAULT_THRESHOLD, rule: RuleWeights = DEFAULT_RULE) -> DataFrame:
@@ -97,10 +97,10 @@ def score_alerts(parsed: DataFrame, now: Column, threshold: float = DEFAULT_THRE
     """Alerts of already-parsed messages: patient text, rule score and event time
     text of every accepted message whose rule score reaches ``threshold``."""
     msg = F.col(MSG)
-    scored = accepted(parsed).select(
+    scored = jf.with_column_once(accepted(parsed), "RiskScore", rule_score(scoring_inputs(msg), rule)).select(
         *keep,
         jf.field_text(msg, "Patient_ID").alias("Patient_ID"),
-        rule_score(scoring_inputs(msg), rule).alias("RiskScore"),
+        "RiskScore",
         event_time_text(msg, now).alias("EventTimestamp"),
     )
     return scored.filter(F.col("RiskScore") >= F.lit(float(threshold)))
