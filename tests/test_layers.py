@@ -12,7 +12,7 @@ from vitalflow import queries as q
 from vitalflow.operators import ingest, medallion
 from vitalflow.plans import refresh
 from vitalflow.sources import schemas
-from vitalflow.sources.layers import Layers
+from vitalflow.sources.layers import GIVEN, Layers, days_of
 from vitalflow.sources.tables import read_named, stream_source
 from vitalflow.sources.versions import VersionLog, VersionTaken, WriterBusy, writer_lease
 
@@ -59,6 +59,15 @@ def test_refresh_appends_then_rerun_adds_nothing(request, spark, tmp_path, folde
     assert again.appended().count() == 0 and layers.latest()[0] == version
 
 
+def test_days_of_new_silver_rows_are_not_read_again(spark, small_dir, tmp_path, monkeypatch):
+    layers, scanned = Layers(spark, str(tmp_path), small_dir), []
+    monkeypatch.setattr(refresh, "days_of", lambda rows: scanned.extend(rows.inputFiles()) or days_of(rows))
+    silver = refresh.medallion_refresh(layers, NOW).silver_rows
+    assert scanned and not set(scanned) & set(silver.inputFiles())
+    [load] = [x for x in layers.latest()[1]["silver"]["loads"] if x != GIVEN]
+    assert sorted(layers.days_written("silver", load)) == sorted(days_of(silver))
+
+
 def test_refresh_is_refused_while_another_runs(spark, small_dir, tmp_path):
     layers = Layers(spark, str(tmp_path), small_dir)
     with layers.writer(), pytest.raises(WriterBusy):

@@ -3,7 +3,7 @@
 import pytest
 
 from vitalflow import queries as q
-from vitalflow.operators import alerts, models
+from vitalflow.operators import alerts, medallion, models
 from vitalflow.plans import modeling
 from vitalflow.sources import schemas
 from vitalflow.sources.tables import read_named
@@ -40,6 +40,10 @@ def test_alerts_work_out_each_score_once(spark, small_dir, name):
     assert _plan(getattr(q, name)(spark, small_dir)).count("hypertension") == 1
 
 
+def test_payload_fields_tell_their_kind_once(spark, small_dir):
+    assert _plan(q.silver_extract(spark, small_dir)).count("schemaOfVariant") == len(medallion.PAYLOAD_FIELDS)
+
+
 def test_prediction_report_adds_no_join_or_shuffle(spark, small_dir):
     gold = q.gold(spark, small_dir)
     fitted = modeling.ensure_models(spark, gold, q.model_store(spark, small_dir))

ingest_to_gold: clean payload fields once, and don't read new silver rows for their days

Symptom: A refresh works out the same things about a payload several times, and reads the silver rows that it has just written once more only to list their days.
Evidence: Turning bronze rows into silver is the slowest stage: 111 s of task time for 826,233 rows. The kind of each field is asked for up to ten times. Another stage reads 862,506 silver rows for their days.
Fix: All fields of a payload are cleaned in one pass that asks for each kind once. Days of a new load come from the names of its folders; only older loads are read for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3280 -> 2108 s, shuffle 5.63 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 7.69 GB, longest task 106 -> 65 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 16648 -> 10542 s, shuffle 34.17 -> 34.17 GB, spill 0.00 -> 0.00 GB, read 44.63 -> 44.06 GB, longest task 133 -> 75 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 3184 -> 2078 s, shuffle 5.75 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 7.74 GB, longest task 89 -> 65 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -199,9 +199,10 @@ def with_scalar_fields(df: DataFrame, text: str, names: list[str], name: str) ->
     skipped by the reader, and the text is parsed once per row."""
     texts = F.from_json(numbers_quoted(F.col(text)), ", ".join(f"`{n}` string" for n in names), STRICT_JSON_OPTIONS)
     values = F.from_json(F.col(text), ", ".join(f"`{n}` variant" for n in names), STRICT_JSON_OPTIONS)
-    tmp = f"_{name}_parts"
-    staged = with_column_once(df, tmp, F.struct(texts.alias("t"), values.alias("v")))
-    t, v = F.col(tmp)["t"], F.col(tmp)["v"]
-    kinds = {n: kind_named(F.schema_of_variant(v[n])) for n in names}
-    fields = F.struct(*[F.when(kinds[n].isin(*SCALAR_KINDS), numbers_plain(t[n], kinds[n])).alias(n) for n in names])
-    return with_column_once(staged, name, fields).drop(tmp)
+    parts, scalars = f"_{name}_parts", f"_{name}_scalars"
+    staged = with_column_once(df, parts, F.struct(texts.alias("t"), values.alias("v")))
+    t, v = F.col(parts)["t"], F.col(parts)["v"]
+    kinds = F.transform(F.array(*[F.schema_of_variant(v[n]) for n in names]), kind_named)
+    plain = F.zip_with(F.array(*[t[n] for n in names]), kinds, lambda value, kind: F.when(kind.isin(*SCALAR_KINDS), numbers_plain(value, kind)))
+    fields = F.struct(*[F.col(scalars)[i].alias(n) for i, n in enumerate(names)])
+    return with_column_once(staged, scalars, plain).withColumn(name, fields).drop(parts, scalars)

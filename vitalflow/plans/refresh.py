@@ -10,7 +10,7 @@ days of the new rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,11 +36,11 @@ class RefreshResult:
                 .unionByName(self.gold_rows.select(F.lit("gold").alias("layer"), *SILVER_COLUMNS)))
 
 
-def _append_new(layers: Layers, state: dict, source: str, target: str, rows: DataFrame) -> list[str]:
-    """Write those of ``rows`` whose key ``target`` lacks as a load of it, and note in ``state`` what was read."""
+def _append_new(layers: Layers, state: dict, source: str, target: str, rows: DataFrame, days: list[date]) -> list[str]:
+    """Write those of ``rows``, all of some ``days``, whose key ``target`` lacks as a load of it, and note in ``state`` what was read."""
     loads = []
     if not rows.isEmpty():
-        loads = [layers.write(target, medallion.new_by_key(rows, layers.read(target, state, days=days_of(rows))))]
+        loads = [layers.write(target, medallion.new_by_key(rows, layers.read(target, state, days=days)))]
     state[target]["seen"] = list(state[source]["loads"])
     state[target]["loads"] = state[target]["loads"] + loads
     return loads
@@ -51,9 +51,13 @@ def _refresh(layers: Layers, now: Column, dedup: bool, view_name: str) -> Refres
     silver_loads, gold_loads = [], []
     if fresh := layers.unseen(state, "bronze", "silver"):
         candidates = medallion.silver_candidates(layers.read("bronze", state, fresh), now)
-        silver_loads = _append_new(layers, state, "bronze", "silver", layers.staged(medallion.dedup_readings(candidates) if dedup else candidates))
+        staged = layers.staged(medallion.dedup_readings(candidates) if dedup else candidates)
+        silver_loads = _append_new(layers, state, "bronze", "silver", staged, days_of(staged))
     if fresh := layers.unseen(state, "silver", "gold"):
-        gold_loads = _append_new(layers, state, "silver", "gold", medallion.gold_valid_filter(layers.read("silver", state, fresh)))
+        # The folders of a load that was just written tell its days; only older loads are read for them.
+        older = medallion.gold_valid_filter(layers.read("silver", state, [x for x in fresh if x not in silver_loads]))
+        days = {*days_of(older), *(d for x in silver_loads for d in layers.days_written("silver", x))}
+        gold_loads = _append_new(layers, state, "silver", "gold", medallion.gold_valid_filter(layers.read("silver", state, fresh)), sorted(days))
     if state != layers.latest()[1]:
         layers.log.publish(number + 1, state)
     features = medallion.feature_projection(layers.read("gold", state))

@@ -88,6 +88,13 @@ class Layers:
         laid_out.write.partitionBy(DAY).mode("overwrite").parquet(f"{self.root}/{table}/{LOAD_ID}={load}")
         return load
 
+    def days_written(self, table: str, load: str) -> list[date]:
+        """The days a written load has rows of, told by its folders without reading any."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}/{LOAD_ID}={load}")
+        entries = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+        values = [name.removeprefix(f"{DAY}=") for name in (e.getPath().getName() for e in entries) if name.startswith(f"{DAY}=")]
+        return [date.fromisoformat(v) for v in values if v != "__HIVE_DEFAULT_PARTITION__"]
+
     def staged(self, rows: DataFrame) -> DataFrame:
         """Write rows once that a run needs several times."""
         path = f"{self.root}/staged/{uuid.uuid4().hex[:12]}"
