@@ -254,6 +254,16 @@ def test_words_of_letters_go_straight_to_the_model(name, keeps_space):
     assert {x.strip() for x in given} == {"", "x1", "'t", "e\u0301te\u0301"} - ({""} if not keeps_space else set())
 
 
+def test_hashes_are_found_in_any_order():
+    rng = np.random.default_rng(1)
+    values = np.unique(rng.integers(-(2**63), 2**63 - 1, 1000))
+    wanted = np.concatenate([rng.permutation(values), values[:5], values[:50] + 1, [-(2**63), 2**63 - 1]])
+    at, found = suffix_tree._find_hashes(values, wanted)
+    assert found.tolist() == np.isin(wanted, values).tolist() and (values[at[found]] == wanted[found]).all()
+    assert not suffix_tree._find_hashes(values[:0], wanted)[1].any()
+    assert not len(suffix_tree._find_hashes(values, wanted[:0])[0])
+
+
 def test_text_scores(docs, rows, empty):
     got = suffix_tree.score(docs, F.col("doc_id") % 4 == 1).collect()
     held = [i is not None and i % 4 == 1 for i, *_ in rows]

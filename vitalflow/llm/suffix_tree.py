@@ -64,6 +64,15 @@ def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, values[at] == wanted
 
 
+def _find_hashes(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``_find`` for many 64-bit hashes. They are looked up in the order of their leading 16 bits, so that
+    each search stays near the last one and finds that part of a large table in the processor's cache."""
+    order = np.argsort((wanted.view(np.uint64) >> np.uint64(48)).astype(np.uint16), kind="stable")
+    at, found = np.empty(len(wanted), np.int64), np.empty(len(wanted), bool)
+    at[order], found[order] = _find(values, wanted[order])
+    return at, found
+
+
 def _symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of all words, each between two spaces; the places to predict (all but the
     first space of a word); and the word of each."""
@@ -352,7 +361,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
                     keys += [context, pair[own]]
                     doc += [w.doc[place], w.doc[place[own]]]
                 key, own = np.concatenate(keys).view(np.int64), np.concatenate(doc)
-                at, found = _find(word, key)
+                at, found = _find_hashes(word, key)
                 sums = [np.bincount(own[found], v[at[found]], part.num_rows) if len(v) else np.zeros(part.num_rows) for v in values]
                 key, own = key[~found], own[~found]
                 rare = np.concatenate([[0], np.cumsum(np.bincount(own, minlength=part.num_rows))])
